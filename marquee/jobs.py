@@ -113,3 +113,41 @@ def cohort_size_by_m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_user_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     return con.all_user_favourites(_current(spark, data_dir), titles(spark, data_dir))
+
+
+# -- raw rating files and the raw catalogue ------------------------------------
+
+from marquee.sources import rating_files as rf  # noqa: E402
+from marquee.sources import titles as tl  # noqa: E402
+from marquee.sources.tables import read_table  # noqa: E402
+
+
+def consolidate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings parsed from the raw rating files, one row per accepted line."""
+    return rf.consolidated_ratings(read_table(spark, data_dir, "rating_lines"))
+
+
+def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rf.rejected_lines(read_table(spark, data_dir, "rating_lines"))
+
+
+def rating_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rf.file_inventory(
+        read_table(spark, data_dir, "delivery_files"), read_table(spark, data_dir, "rating_lines")
+    )
+
+
+def propagate_header_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rf.header_keyed_lines(read_table(spark, data_dir, "rating_lines"))
+
+
+def short_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rf.short_lines(read_table(spark, data_dir, "rating_lines"))
+
+
+def load_title_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tl.title_catalogue(read_table(spark, data_dir, "title_lines"))
+
+
+def title_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tl.title_rejects(read_table(spark, data_dir, "title_lines"))

@@ -19,10 +19,14 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     The choice is a ``max`` over a struct in a ``groupBy``: structs compare
     field by field with nulls lowest, which is exactly the rule.  The
     aggregation combines map-side before the shuffle, so a user or movie with
-    a huge number of rows never lands whole in one task.
+    a huge number of rows never lands whole in one task.  Rows without a user
+    or movie id are not ratings and are left out.
     """
     latest = F.max(F.struct("rating_date", "loaded_at", "rating")).alias("cur")
-    return ratings.groupBy("user_id", "movie_id").agg(latest).select(
+    # Stating both keys non-null up front makes every use of this reduction
+    # the same plan, so Spark computes its shuffle once and reuses it.
+    keyed = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    return keyed.groupBy("user_id", "movie_id").agg(latest).select(
         "user_id",
         "movie_id",
         F.col("cur.rating").alias("rating"),
