@@ -151,3 +151,68 @@ def load_title_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.title_rejects(read_table(spark, data_dir, "title_lines"))
+
+
+# -- profiles --------------------------------------------------------------------
+
+from marquee.plans import activity as act  # noqa: E402
+
+
+def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.ratings_per_movie(ratings(spark, data_dir))
+
+
+def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.ratings_per_user(ratings(spark, data_dir))
+
+
+def ratings_per_user_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.ratings_per_user_release_year(_current(spark, data_dir), titles(spark, data_dir))
+
+
+def user_average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.user_average_rating(_current(spark, data_dir))
+
+
+def max_rating_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.max_rating_per_user(_current(spark, data_dir))
+
+
+def latest_release_year_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.latest_release_year_per_user(_current(spark, data_dir), titles(spark, data_dir))
+
+
+def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.movie_rating_histogram(_current(spark, data_dir))
+
+
+def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.rating_value_distribution(_current(spark, data_dir))
+
+
+def monthly_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.monthly_rating_volume(_current(spark, data_dir))
+
+
+def movie_rating_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.movie_rating_span(_current(spark, data_dir))
+
+
+def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.user_activity_profile(_current(spark, data_dir))
+
+
+def top_movies_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.top_movies_per_release_year(_current(spark, data_dir), titles(spark, data_dir))
+
+
+def user_contrarian_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.user_contrarian_score(_current(spark, data_dir), titles(spark, data_dir))
+
+
+def movie_polarization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.movie_polarization(_current(spark, data_dir), titles(spark, data_dir))
+
+
+def movie_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.movie_monthly_trend(_current(spark, data_dir), titles(spark, data_dir))
