@@ -216,3 +216,40 @@ def movie_polarization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.movie_monthly_trend(_current(spark, data_dir), titles(spark, data_dir))
+
+
+# -- audits ------------------------------------------------------------------------
+
+from marquee.plans import audits as aud  # noqa: E402
+
+
+def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.dedupe_ratings(ratings(spark, data_dir))
+
+
+def duplicate_rating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.duplicate_rating_audit(ratings(spark, data_dir))
+
+
+def late_loaded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.late_loaded_ratings(ratings(spark, data_dir))
+
+
+def uncatalogued_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.uncatalogued_movies(ratings(spark, data_dir), titles(spark, data_dir))
+
+
+def movies_never_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.movies_never_rated(ratings(spark, data_dir), titles(spark, data_dir))
+
+
+def ratings_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.ratings_before_release(_current(spark, data_dir), titles(spark, data_dir))
+
+
+def catalogue_title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.catalogue_title_duplicates(titles(spark, data_dir))
+
+
+def release_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.release_year_summary(_current(spark, data_dir), titles(spark, data_dir))
