@@ -253,3 +253,30 @@ def catalogue_title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.release_year_summary(_current(spark, data_dir), titles(spark, data_dir))
+
+
+# -- deliveries ----------------------------------------------------------------------
+
+from marquee.plans import delivery as dlv  # noqa: E402
+
+
+def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.merge_rating_delivery(
+        ratings(spark, data_dir),
+        read_table(spark, data_dir, "rating_lines"),
+        read_table(spark, data_dir, "delivery_files"),
+    )
+
+
+def merge_title_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.merge_title_delivery(titles(spark, data_dir), read_table(spark, data_dir, "title_lines"))
+
+
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.catalogue_changes(titles(spark, data_dir), read_table(spark, data_dir, "title_lines"))
+
+
+def contrarian_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.contrarian_report_from_files(
+        read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "title_lines")
+    )
