@@ -280,3 +280,13 @@ def contrarian_report_from_files(spark: SparkSession, data_dir: str) -> DataFram
     return dlv.contrarian_report_from_files(
         read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "title_lines")
     )
+
+
+# -- export ----------------------------------------------------------------------------
+
+from marquee.sources import writers as wr  # noqa: E402
+
+
+def export_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the per-movie export of current ratings (see ``write_rating_files``)."""
+    return wr.rating_file_lines(_current(spark, data_dir))
