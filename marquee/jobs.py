@@ -290,3 +290,40 @@ from marquee.sources import writers as wr  # noqa: E402
 def export_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the per-movie export of current ratings (see ``write_rating_files``)."""
     return wr.rating_file_lines(_current(spark, data_dir))
+
+
+# -- approximate statistics and samples ---------------------------------------------------
+
+from marquee.plans import approx as apx  # noqa: E402
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apx.approx_distinct_raters_per_movie(ratings(spark, data_dir))
+
+
+def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apx.approx_user_activity_quantiles(ratings(spark, data_dir))
+
+
+def approx_heavy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apx.approx_heavy_movies(ratings(spark, data_dir))
+
+
+def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apx.approx_median_rating_per_movie(_current(spark, data_dir), titles(spark, data_dir))
+
+
+def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apx.sample_ratings(ratings(spark, data_dir))
+
+
+# -- graph -----------------------------------------------------------------------------------
+
+from marquee.operators import graph  # noqa: E402
+
+
+def co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies grouped into components linked by shared raters."""
+    edges = ratings(spark, data_dir).select("user_id", "movie_id")
+    components = graph.bipartite_components(edges, "user_id", "movie_id")
+    return graph.with_component_size(components, "movie_id")
