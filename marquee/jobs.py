@@ -327,3 +327,18 @@ def co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = ratings(spark, data_dir).select("user_id", "movie_id")
     components = graph.bipartite_components(edges, "user_id", "movie_id")
     return graph.with_component_size(components, "movie_id")
+
+
+# -- learned models ----------------------------------------------------------------------------
+
+from marquee.plans import models  # noqa: E402
+from marquee.session import run_folder  # noqa: E402
+
+
+def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for later ratings from factors learned on earlier ones; factors are saved."""
+    return models.rating_factor_model(_current(spark, data_dir), run_folder(spark, "rating_factor_model"))
+
+
+def movie_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.movie_profile_clusters(_current(spark, data_dir), titles(spark, data_dir))
