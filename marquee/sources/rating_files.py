@@ -73,56 +73,61 @@ def file_summary(lines: DataFrame) -> DataFrame:
     return summary.withColumn("status", status)
 
 
-def _parse_fields(clean: Column) -> dict[str, Column]:
-    fields = F.split(clean, ",", -1)
-    user = trim_controls(F.get(fields, 0))
-    stars = trim_controls(F.get(fields, 1))
-    day = trim_controls(F.get(fields, 2))
-    parsed = {
-        "n_fields": F.size(fields),
-        "user_id": parse_bigint_digits(user),
-        "rating": parse_signed_int(stars),
-        "rating_date": parse_iso_date(day),
-    }
-    parsed["reason"] = (
-        F.when(parsed["n_fields"] != 3, F.lit("bad_fields"))
-        .when(parsed["user_id"].isNull(), F.lit("bad_user"))
-        .when(parsed["rating"].isNull(), F.lit("bad_rating"))
-        .when(parsed["rating_date"].isNull(), F.lit("bad_date"))
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each line split and typed once: adds clean, kind, user_id, rating, rating_date, line_reason.
+
+    The steps are separate projections so that the split, the trims and the
+    casts are computed once per line and later steps read their results.
+    """
+    fields = _clean(lines).withColumn("fields", F.split(F.col("clean"), ",", -1))
+    texts = fields.select(
+        "file_path",
+        "line_no",
+        "line",
+        "clean",
+        F.size("fields").alias("n_fields"),
+        trim_controls(F.get(F.col("fields"), 0)).alias("user_text"),
+        trim_controls(F.get(F.col("fields"), 1)).alias("rating_text"),
+        trim_controls(F.get(F.col("fields"), 2)).alias("date_text"),
+    )
+    typed = texts.select(
+        "file_path",
+        "line_no",
+        "line",
+        "clean",
+        "n_fields",
+        F.when(F.col("line_no") == 1, F.lit("header"))
+        .when(F.length("clean") <= SHORT_LINE_MAX, F.lit("short"))
+        .otherwise(F.lit("data"))
+        .alias("kind"),
+        parse_bigint_digits(F.col("user_text")).alias("user_id"),
+        parse_signed_int(F.col("rating_text")).alias("rating"),
+        parse_iso_date(F.col("date_text")).alias("rating_date"),
     )
-    return parsed
+    line_reason = (
+        F.when(F.col("n_fields") != 3, F.lit("bad_fields"))
+        .when(F.col("user_id").isNull(), F.lit("bad_user"))
+        .when(F.col("rating").isNull(), F.lit("bad_rating"))
+        .when(F.col("rating_date").isNull(), F.lit("bad_date"))
+    )
+    return typed.withColumn("line_reason", F.when(F.col("kind") == "data", line_reason))
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Every line with its file's movie id and status, and its own parse.
 
-    Columns: file_path, line_no, line, clean, movie_id, file_status, kind,
-    user_id, rating, rating_date, reason.  ``kind`` is ``header`` for line 1,
-    ``short`` for a later line of 7 characters or fewer, else ``data``.
-    ``reason`` is the line's reject reason or null when accepted; short lines
-    and headers of good files have none.
+    Columns: file_path, line_no, line, clean, kind, user_id, rating,
+    rating_date, movie_id, file_status, reason.  ``kind`` is ``header`` for
+    line 1, ``short`` for a later line of 7 characters or fewer, else
+    ``data``.  ``reason`` is the line's reject reason, null when accepted;
+    short lines and headers of good files have none.
     """
     summary = file_summary(lines).select(
         "file_path", F.col("header_movie_id").alias("movie_id"), F.col("status").alias("file_status")
     )
-    joined = _clean(lines).join(summary, "file_path")
-    parsed = _parse_fields(F.col("clean"))
-    kind = (
-        F.when(F.col("line_no") == 1, F.lit("header"))
-        .when(F.length("clean") <= SHORT_LINE_MAX, F.lit("short"))
-        .otherwise(F.lit("data"))
-    )
-    reason = (
-        F.when(F.col("file_status") != "ok", F.col("file_status"))
-        .when(F.col("kind") == "data", parsed["reason"])
-    )
-    return (
-        joined.withColumn("kind", kind)
-        .withColumn("user_id", parsed["user_id"])
-        .withColumn("rating", parsed["rating"])
-        .withColumn("rating_date", parsed["rating_date"])
-        .withColumn("reason", reason)
-    )
+    joined = _parsed_lines(lines).join(summary, "file_path")
+    reason = F.when(F.col("file_status") != "ok", F.col("file_status")).otherwise(F.col("line_reason"))
+    return joined.withColumn("reason", reason).drop("line_reason", "n_fields")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
