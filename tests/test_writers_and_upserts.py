@@ -121,3 +121,34 @@ def test_title_delivery_upsert(spark, scratch):
         (3, 1999, "Amber Road"),
         (4, 2006, "New Release"),
     ]
+
+
+def test_raw_folder_round_trip(spark, scratch):
+    """Files written by the export read back through the folder reader."""
+    from marquee.sources import raw_files
+
+    ratings = spark.createDataFrame(
+        [
+            (5, 3, 4, dt.date(2005, 1, 2), dt.datetime(2005, 1, 3)),
+            (4, 3, 5, dt.date(2005, 2, 2), dt.datetime(2005, 2, 3)),
+            (7, 12, 2, dt.date(2004, 12, 31), dt.datetime(2005, 1, 1)),
+        ],
+        schemas.MOVIE_RATINGS,
+    )
+    out = os.path.join(scratch, "export")
+    writers.write_rating_files(writers.rating_file_lines(current_ratings(ratings)), out)
+    crlf = os.path.join(out, "mv_0000099.txt")
+    with open(crlf, "w", newline="") as handle:
+        handle.write("99:\r\n1,3,2005-01-01\r\n")
+    lines = raw_files.read_rating_file_dir(spark, out, "mv_*.txt")
+    got = sorted(tuple(r) for r in rf.consolidated_ratings(lines).collect())
+    assert got == [
+        (1, 99, 3, dt.date(2005, 1, 1)),
+        (4, 3, 5, dt.date(2005, 2, 2)),
+        (5, 3, 4, dt.date(2005, 1, 2)),
+        (7, 12, 2, dt.date(2004, 12, 31)),
+    ]
+    listing = raw_files.list_delivery_files(spark, out, "mv_*.txt")
+    sizes = {os.path.basename(r.file_path): r.n_bytes for r in listing.collect()}
+    assert sizes["mv_0000099.txt"] == len("99:\r\n1,3,2005-01-01\r\n")
+    assert len(sizes) == 3
