@@ -342,3 +342,16 @@ def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.movie_profile_clusters(_current(spark, data_dir), titles(spark, data_dir))
+
+
+# -- similarity ----------------------------------------------------------------------------------
+
+from marquee.plans import similarity as sim  # noqa: E402
+
+
+def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sim.movie_similarity(_current(spark, data_dir))
+
+
+def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sim.user_neighbours(_current(spark, data_dir))

@@ -45,3 +45,28 @@ def ensure_spark_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run pandas code on executors need the package there.  When it
+    is not installed on the executors, a zip of the package is added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="marquee-pyfiles-")
+    copy = os.path.join(staging, "src", "marquee")
+    shutil.copytree(package_dir, copy, ignore=shutil.ignore_patterns("__pycache__", "*.pyc"))
+    archive = shutil.make_archive(os.path.join(staging, "marquee"), "zip", root_dir=os.path.join(staging, "src"))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

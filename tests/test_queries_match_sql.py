@@ -5,7 +5,7 @@ import os
 import pytest
 
 from marquee import jobs
-from marquee.plans import activity, approx, audits, contrarian, delivery
+from marquee.plans import activity, approx, audits, contrarian, delivery, similarity
 from marquee.sources import rating_files, titles
 from tests.conftest import data_root
 from tests.oracle import assert_matches
@@ -41,6 +41,8 @@ CASES = {
         "contrarian_report_from_files",
     ]},
     "approx_heavy_movies": approx,
+    "movie_similarity": similarity,
+    "user_neighbours": similarity,
 }
 
 
