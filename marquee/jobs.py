@@ -355,3 +355,7 @@ def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.user_neighbours(_current(spark, data_dir))
+
+
+def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.top_n_recommendations(_current(spark, data_dir), titles(spark, data_dir))
