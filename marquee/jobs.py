@@ -359,3 +359,18 @@ def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.top_n_recommendations(_current(spark, data_dir), titles(spark, data_dir))
+
+
+# -- planning aids ---------------------------------------------------------------------------------
+
+
+def delivery_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery folder: files, empty and rejected files, accepted, short and rejected lines."""
+    return rf.delivery_load_summary(
+        read_table(spark, data_dir, "delivery_files"), read_table(spark, data_dir, "rating_lines")
+    )
+
+
+def support_size_by_r(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many catalogued movies reach each R of a grid, to choose the support threshold."""
+    return con.support_size_by_r(_current(spark, data_dir), titles(spark, data_dir))

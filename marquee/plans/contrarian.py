@@ -535,3 +535,35 @@ CONTRARIAN_REPORT_SWEEP_SQL = (
         for i, (r, m, u) in enumerate(SWEEP_SETTINGS)
     )
 )
+
+
+SUPPORT_GRID = [5, 10, 20, 50, 100, 200, 500, 1000]
+
+
+def support_size_by_r(current: DataFrame, titles: DataFrame, grid: list[int] | None = None) -> DataFrame:
+    """For each R of a grid: how many catalogued movies reach R current ratings.
+
+    Pairs with ``cohort_size_by_m`` to choose R: one aggregation gives each
+    movie's count, and each count is spread over the grid values it reaches,
+    so the ratings are read once whatever the grid size.
+    """
+    values = sorted(set(grid or SUPPORT_GRID))
+    check_positive(**{f"r_{v}": v for v in values})
+    counts = current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    catalogued = counts.join(catalogue(titles).select("movie_id"), "movie_id", "left_semi")
+    reached = catalogued.select(
+        F.explode(F.filter(F.array(*[F.lit(v) for v in values]), lambda r: r <= F.col("n"))).alias("r")
+    )
+    per_r = reached.groupBy("r").agg(F.count(F.lit(1)).alias("n_movies"))
+    grid_df = catalogued.sparkSession.createDataFrame([(v,) for v in values], "r int")
+    return grid_df.join(F.broadcast(per_r), "r", "left").select(
+        F.col("r").cast("int").alias("r"), F.coalesce("n_movies", F.lit(0)).cast("long").alias("n_movies")
+    )
+
+
+SUPPORT_SIZE_BY_R_SQL = f"""WITH {CURRENT_RATINGS_SQL},
+counts AS (
+  SELECT movie_id, COUNT(*) AS n FROM current_ratings
+  WHERE movie_id IN (SELECT movie_id FROM movie_titles) GROUP BY movie_id)
+SELECT CAST(g.r AS INTEGER) AS r, (SELECT COUNT(*) FROM counts WHERE n >= g.r) AS n_movies
+FROM (SELECT unnest({SUPPORT_GRID}) AS r) g"""

@@ -300,3 +300,58 @@ RATING_FILE_INVENTORY_SQL = (
        CASE WHEN COALESCE(s.n_lines, 0) = 0 THEN 'empty' ELSE s.status END AS status
 FROM delivery_files d LEFT JOIN file_status s ON d.file_path = s.file_path"""
 )
+
+
+def delivery_load_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per delivery folder: files, empty and rejected files, and line outcomes.
+
+    The folder is the part of ``file_path`` before its last ``/``.  One
+    aggregation over the classified lines and one over the listing, joined
+    on the folder (one row per delivery).
+    """
+    folder = F.regexp_extract(F.col("file_path"), r"^(.*)/[^/]*$", 1)
+    c = classified_lines(lines).withColumn("delivery", folder)
+    per_lines = c.groupBy("delivery").agg(
+        F.count_distinct(F.when(F.col("file_status") != "ok", F.col("file_path"))).alias("n_rejected_files"),
+        F.count(F.when((F.col("kind") == "data") & F.col("reason").isNull(), F.lit(1))).alias("n_accepted"),
+        F.count(F.when(F.col("kind") == "short", F.lit(1))).alias("n_short"),
+        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("n_rejected_lines"),
+    )
+    inventory = file_inventory(files, lines).withColumn("delivery", folder)
+    per_files = inventory.groupBy("delivery").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count(F.when(F.col("status") == "empty", F.lit(1))).alias("n_empty_files"),
+        F.sum("n_bytes").alias("n_bytes"),
+    )
+    joined = per_files.join(per_lines, "delivery", "left")
+    return joined.select(
+        "delivery",
+        "n_files",
+        "n_empty_files",
+        F.coalesce("n_rejected_files", F.lit(0)).alias("n_rejected_files"),
+        "n_bytes",
+        F.coalesce("n_accepted", F.lit(0)).alias("n_accepted"),
+        F.coalesce("n_short", F.lit(0)).alias("n_short"),
+        F.coalesce("n_rejected_lines", F.lit(0)).alias("n_rejected_lines"),
+    )
+
+
+DELIVERY_LOAD_SUMMARY_SQL = (
+    "WITH " + RATING_LINES_CLASSIFIED_SQL + r""",
+per_lines AS (
+  SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS delivery,
+         COUNT(DISTINCT CASE WHEN status <> 'ok' THEN file_path END) AS n_rejected_files,
+         COUNT(*) FILTER (WHERE is_data AND reason IS NULL) AS n_accepted,
+         COUNT(*) FILTER (WHERE line_no > 1 AND NOT is_data) AS n_short,
+         COUNT(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected_lines
+  FROM classified_lines GROUP BY 1),
+per_files AS (
+  SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS delivery, COUNT(*) AS n_files,
+         COUNT(*) FILTER (WHERE file_path NOT IN (SELECT file_path FROM rating_lines)) AS n_empty_files,
+         SUM(n_bytes) AS n_bytes
+  FROM delivery_files GROUP BY 1)
+SELECT f.delivery, f.n_files, f.n_empty_files, COALESCE(l.n_rejected_files, 0) AS n_rejected_files,
+       f.n_bytes, COALESCE(l.n_accepted, 0) AS n_accepted, COALESCE(l.n_short, 0) AS n_short,
+       COALESCE(l.n_rejected_lines, 0) AS n_rejected_lines
+FROM per_files f LEFT JOIN per_lines l ON f.delivery = l.delivery"""
+)

@@ -17,11 +17,11 @@ CASES = {
         "max_rated_movies", "split_unique_and_tied", "tie_break_by_year", "tie_break_by_title",
         "favourite_movies", "contrarian_loved_movies", "contrarian_report_sweep",
         "tied_average_groups", "top_movie_cut_ties", "contrarian_cut_ties", "cohort_size_by_m",
-        "all_user_favourites",
+        "all_user_favourites", "support_size_by_r",
     ]},
     **{n: rating_files for n in [
         "consolidate_rating_files", "rating_line_rejects", "rating_file_inventory",
-        "propagate_header_key", "short_line_quarantine",
+        "propagate_header_key", "short_line_quarantine", "delivery_load_summary",
     ]},
     **{n: titles for n in ["load_title_catalogue", "title_line_rejects"]},
     **{n: activity for n in [
