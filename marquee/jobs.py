@@ -10,9 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import graph
 from marquee.operators.current import current_ratings
+from marquee.plans import activity as act
+from marquee.plans import approx as apx
+from marquee.plans import audits as aud
 from marquee.plans import contrarian as con
-from marquee.sources.tables import ratings, titles
+from marquee.plans import delivery as dlv
+from marquee.plans import models
+from marquee.plans import similarity as sim
+from marquee.session import run_folder
+from marquee.sources import rating_files as rf
+from marquee.sources import titles as tl
+from marquee.sources import writers as wr
+from marquee.sources.tables import ratings, read_table, titles
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +128,6 @@ def all_user_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- raw rating files and the raw catalogue ------------------------------------
 
-from marquee.sources import rating_files as rf  # noqa: E402
-from marquee.sources import titles as tl  # noqa: E402
-from marquee.sources.tables import read_table  # noqa: E402
-
 
 def consolidate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings parsed from the raw rating files, one row per accepted line."""
@@ -155,8 +162,6 @@ def title_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- profiles --------------------------------------------------------------------
 
-from marquee.plans import activity as act  # noqa: E402
-
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.ratings_per_movie(ratings(spark, data_dir))
@@ -220,8 +225,6 @@ def movie_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- audits ------------------------------------------------------------------------
 
-from marquee.plans import audits as aud  # noqa: E402
-
 
 def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.dedupe_ratings(ratings(spark, data_dir))
@@ -257,8 +260,6 @@ def release_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- deliveries ----------------------------------------------------------------------
 
-from marquee.plans import delivery as dlv  # noqa: E402
-
 
 def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return dlv.merge_rating_delivery(
@@ -284,8 +285,6 @@ def contrarian_report_from_files(spark: SparkSession, data_dir: str) -> DataFram
 
 # -- export ----------------------------------------------------------------------------
 
-from marquee.sources import writers as wr  # noqa: E402
-
 
 def export_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the per-movie export of current ratings (see ``write_rating_files``)."""
@@ -294,8 +293,6 @@ def export_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- approximate statistics and samples ---------------------------------------------------
 
-from marquee.plans import approx as apx  # noqa: E402
-
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     return apx.approx_distinct_raters_per_movie(ratings(spark, data_dir))
@@ -319,8 +316,6 @@ def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- graph -----------------------------------------------------------------------------------
 
-from marquee.operators import graph  # noqa: E402
-
 
 def co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies grouped into components linked by shared raters."""
@@ -331,9 +326,6 @@ def co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- learned models ----------------------------------------------------------------------------
 
-from marquee.plans import models  # noqa: E402
-from marquee.session import run_folder  # noqa: E402
-
 
 def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for later ratings from factors learned on earlier ones; factors are saved."""
@@ -346,8 +338,6 @@ def movie_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- similarity ----------------------------------------------------------------------------------
 
-from marquee.plans import similarity as sim  # noqa: E402
-
 
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.movie_similarity(_current(spark, data_dir))

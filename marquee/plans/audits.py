@@ -65,8 +65,12 @@ def uncatalogued_movies(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def movies_never_rated(ratings: DataFrame, titles: DataFrame) -> DataFrame:
-    """Catalogued movies with no rating row at all."""
-    rated = ratings.select("movie_id")
+    """Catalogued movies with no rating row at all.
+
+    The rated ids are reduced to distinct values first (combined map-side),
+    so the anti-join meets one row per rated movie instead of every rating.
+    """
+    rated = ratings.select("movie_id").distinct()
     return catalogue(titles).join(rated, "movie_id", "left_anti")
 
 
