@@ -6,7 +6,7 @@ import pytest
 
 from marquee import jobs
 from marquee.plans import activity, approx, audits, contrarian, delivery, similarity
-from marquee.sources import rating_files, titles
+from marquee.sources import rating_files, titles, writers
 from tests.conftest import data_root
 from tests.oracle import assert_matches
 
@@ -43,6 +43,7 @@ CASES = {
     "approx_heavy_movies": approx,
     "movie_similarity": similarity,
     "user_neighbours": similarity,
+    "export_rating_files": writers,
 }
 
 
