@@ -196,7 +196,7 @@ def contrarian_stages(
     group = cohort(current, top)
     contrarians = contrarian_users(group, n_users)
     candidates = top_starred_candidates(current, titles, contrarians)
-    favourites = favourite_movies(candidates)
+    favourites = favourites_of(current, titles, contrarians).select(*FAVOURITE_COLUMNS)
     return {
         "current": current,
         "top_movies": top,
@@ -235,7 +235,7 @@ def contrarian_report_sweep(
         check_positive(min_ratings=r, n_movies=m, n_users=u)
         top = top_movies(current, titles, r, m)
         contrarians = contrarian_users(cohort(current, top), u)
-        favourites = favourite_movies(top_starred_candidates(current, titles, contrarians))
+        favourites = favourites_of(current, titles, contrarians)
         parts.append(
             favourites.select(
                 F.lit(r).alias("r"), F.lit(m).alias("m"), F.lit(u).alias("u"), *REPORT_COLUMNS
@@ -256,16 +256,20 @@ def contrarian_loved_movies(favourites: DataFrame) -> DataFrame:
     )
 
 
-def all_user_favourites(current: DataFrame, titles: DataFrame) -> DataFrame:
-    """Each user's favourite over the whole user base, with the project's tie rules.
+def favourites_of(current: DataFrame, titles: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Each user's favourite with the project's tie rules, in one aggregation.
 
-    One aggregation per user does it all: the highest stars over every movie
+    One aggregation per user finds both the highest stars over every movie
     and the best catalogued candidate, keyed so that ``min`` prefers more
     stars, then the favourite order.  A user keeps a row only when that
     candidate carries their overall highest stars.  Partial aggregation keeps
-    heavy users spread over many tasks.
+    heavy users spread over many tasks.  ``users``, when given, is a bounded
+    list (the contrarians) that restricts the ratings through a broadcast.
+
+    Returns user_id, movie_id, title, release_year, rating, rating_date.
     """
-    rated = current.join(catalogue(titles), "movie_id", "left")
+    scope = current if users is None else current.join(F.broadcast(users.select("user_id")), "user_id")
+    rated = scope.join(catalogue(titles), "movie_id", "left")
     key = F.struct(
         (-F.col("rating")).alias("neg_rating"),
         F.col("release_year").isNull().alias("unknown_year"),
@@ -289,6 +293,11 @@ def all_user_favourites(current: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def all_user_favourites(current: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each user's favourite over the whole user base."""
+    return favourites_of(current, titles)
+
+
 def tied_average_groups(board: DataFrame) -> DataFrame:
     """Leaderboard movies sharing an exact average, numbered within each group.
 
