@@ -8,6 +8,8 @@ because a machine-local folder would vanish with the executor that wrote it.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -57,9 +59,6 @@ def ship_package(spark: SparkSession) -> None:
     is not installed on the executors, a zip of the package is added with
     ``addPyFile``, which Spark distributes to every executor.
     """
-    import os
-    import shutil
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return

@@ -94,7 +94,9 @@ def start_late_windows(
 
     The watermark trails the newest rating date seen by ``lateness``; rows
     dated before it are dropped, and a week is final once the watermark has
-    passed its end.
+    passed its end.  As in any Spark stream, a micro-batch judges lateness
+    against the watermark of earlier batches, so the cut takes effect a
+    batch or two after the newest date moves.
     """
     events = stream.where(F.col("rating_date").isNotNull()).withColumn(
         "event_time", F.to_timestamp("rating_date")

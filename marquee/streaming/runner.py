@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -77,6 +78,7 @@ def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
     """Union of every batch folder written by :func:`batch_folder_sink`, without the batch id."""
     try:
         df = spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException:
+        # No batch has written yet.
         return spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
