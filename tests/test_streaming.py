@@ -61,3 +61,30 @@ def test_daily_counts_take_late_rows(spark, scratch):
     finish(srat.start_daily_counts(rating_stream(spark, landing, 1), out, ck))
     got = sorted(tuple(r) for r in srat.read_daily_counts(spark, out).collect())
     assert got == [(day, 3, 8 / 3), (dt.date(2005, 4, 2), 1, 5.0)]
+
+
+def test_top_movies_follow_current_ratings_in_any_arrival_order(spark, scratch):
+    """A newer re-rating replaces an older one; an older one arriving later does not."""
+    from marquee.streaming import top_movies
+
+    day = dt.date
+    titles = spark.createDataFrame(
+        [(1, 2001, "Harbor Lights"), (2, 2003, "Winter Orchard"), (3, 1999, "Amber Road")],
+        schemas.MOVIE_TITLES,
+    )
+    first = [_row(10, 1, 5, day(2005, 1, 1)), _row(11, 1, 5, day(2005, 1, 1)),
+             _row(10, 2, 3, day(2005, 1, 1)), _row(11, 2, 3, day(2005, 1, 1)),
+             _row(10, 3, 4, day(2005, 1, 1))]
+    # User 10 re-rates movie 1 later (1 star); user 11's older re-rating of
+    # movie 1 arrives late and must not replace the newer 5 stars.
+    second = [_row(10, 1, 1, day(2005, 2, 1)), _row(11, 1, 2, day(2004, 12, 1)),
+              _row(12, 3, 4, day(2005, 2, 1)), (13, 3, 4, None, dt.datetime(2005, 3, 1))]
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, [first, second])
+    out = os.path.join(scratch, "out")
+    ck = os.path.join(scratch, "ck")
+    finish(top_movies.start_top_movies(rating_stream(spark, landing, 1), titles, out, ck, 2, 2, once=True))
+    finish(top_movies.start_top_movies(rating_stream(spark, landing, 1), titles, out, ck, 2, 2))
+    got = [(r.rank_no, r.movie_id, r.n_ratings, r.avg_rating) for r in
+           spark.read.parquet(os.path.join(out, "top_movies")).orderBy("rank_no").collect()]
+    assert got == [(1, 3, 3, 4.0), (2, 2, 2, 3.0)]
