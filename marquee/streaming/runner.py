@@ -65,11 +65,17 @@ def batch_folder_sink(path: str, transform: Callable[[DataFrame], dict[str, Data
     """A batch sink writing each output of ``transform`` to ``<path>/<name>/batch_id=<id>``.
 
     Overwriting the batch's own folder makes a replayed batch idempotent.
+    The batch is persisted while its outputs are written, so its source files
+    are read once however often the outputs use it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in transform(batch).items():
-            df.write.mode("overwrite").parquet(f"{path}/{name}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            for name, df in transform(batch).items():
+                df.write.mode("overwrite").parquet(f"{path}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
