@@ -15,6 +15,7 @@ from marquee.operators.upsert import upsert
 from marquee.plans import contrarian as con
 from marquee.sources import rating_files as rf
 from marquee.sources import titles as tl
+from marquee.sources import writers
 
 RATING_BUCKETS = 64
 TITLE_BUCKETS = 8
@@ -168,3 +169,42 @@ movie_titles AS (SELECT movie_id, release_year, title FROM title_catalogue),"""
     + con.contrarian_ctes()
     + "\nSELECT user_id, title, release_year, rating_date FROM favourites"
 )
+
+
+def run_report_job(
+    lines: DataFrame,
+    files: DataFrame,
+    title_lines: DataFrame,
+    out_dir: str,
+    min_ratings: int = con.DEFAULT_R,
+    n_movies: int = con.DEFAULT_M,
+    n_users: int = con.DEFAULT_U,
+) -> dict[str, int]:
+    """The whole job with its outputs, from raw rating files and raw catalogue lines.
+
+    Writes under ``out_dir``: ``ratings`` and ``rating_rejects`` (replacing
+    earlier output), ``titles`` and ``title_rejects``, then ``report`` as
+    headerless CSV (failing if a report is already there).  The report is
+    computed from the written ratings and catalogue, so the raw input is
+    parsed once.  Returns the counts of input files, ratings, rejects and
+    report rows.
+    """
+    spark = lines.sparkSession
+    con.check_positive(min_ratings=min_ratings, n_movies=n_movies, n_users=n_users)
+    consolidated = rf.consolidate_delivery(
+        lines, files, f"{out_dir}/ratings", f"{out_dir}/rating_rejects"
+    )
+    tl.write_catalogue(title_lines, f"{out_dir}/titles", f"{out_dir}/title_rejects")
+    parsed = spark.read.parquet(consolidated.ratings_path).withColumn(
+        "loaded_at", F.lit(None).cast("timestamp")
+    )
+    catalogue = spark.read.parquet(f"{out_dir}/titles")
+    report = con.contrarian_report(parsed, catalogue, min_ratings, n_movies, n_users)
+    writers.write_report_csv(report, f"{out_dir}/report", single_file=True)
+    return {
+        "input_files": consolidated.n_input_files,
+        "ratings": consolidated.n_ratings,
+        "rating_rejects": consolidated.n_rejects,
+        "title_rejects": spark.read.parquet(f"{out_dir}/title_rejects").count(),
+        "report_rows": spark.read.csv(f"{out_dir}/report").count(),
+    }
