@@ -364,3 +364,8 @@ def delivery_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def support_size_by_r(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many catalogued movies reach each R of a grid, to choose the support threshold."""
     return con.support_size_by_r(_current(spark, data_dir), titles(spark, data_dir))
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well-supported movie's ten most similar movies by cosine over common raters."""
+    return sim.similar_movies(sim.movie_similarity(_current(spark, data_dir)))

@@ -43,6 +43,7 @@ CASES = {
     "approx_heavy_movies": approx,
     "movie_similarity": similarity,
     "user_neighbours": similarity,
+    "similar_movies": similarity,
     "export_rating_files": writers,
 }
 

@@ -137,6 +137,7 @@ def test_raw_folder_round_trip(spark, scratch):
     )
     out = os.path.join(scratch, "export")
     writers.write_rating_files(writers.rating_file_lines(current_ratings(ratings)), out)
+    open(os.path.join(out, "mv_0000098.txt"), "w").close()
     crlf = os.path.join(out, "mv_0000099.txt")
     with open(crlf, "w", newline="") as handle:
         handle.write("99:\r\n1,3,2005-01-01\r\n")
@@ -151,4 +152,8 @@ def test_raw_folder_round_trip(spark, scratch):
     listing = raw_files.list_delivery_files(spark, out, "mv_*.txt")
     sizes = {os.path.basename(r.file_path): r.n_bytes for r in listing.collect()}
     assert sizes["mv_0000099.txt"] == len("99:\r\n1,3,2005-01-01\r\n")
-    assert len(sizes) == 3
+    assert len(sizes) == 4 and sizes["mv_0000098.txt"] == 0
+    inventory = {os.path.basename(r.file_path): r for r in rf.file_inventory(listing, lines).collect()}
+    assert inventory["mv_0000098.txt"].status == "empty"
+    assert inventory["mv_0000099.txt"].n_lines == 2 and inventory["mv_0000099.txt"].status == "ok"
+    assert lines.where("file_path like '%mv_0000098.txt'").count() == 0
