@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.session import ensure_spark_checkpoint_dir
 
 MAX_ROUNDS = 100
+SHORTCUTS_PER_ROUND = 3
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -17,9 +18,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     nodes joins them.  Each round, every left node takes the smallest label
     among its right neighbours, then every right node the smallest label
     among its left neighbours; labels only fall, and the loop stops when a
-    round changes none.  The edges are de-duplicated and checkpointed once,
-    and the label table is checkpointed every round, so lineage stays short
-    and a lost executor recomputes at most one round.
+    round changes none.  After each round the labels are shortcut on the
+    small per-node label table (a node takes its label's label), which is
+    exact, since every label is a node of the same component, and collapses
+    long chains in far fewer rounds than their length.  The edges are
+    de-duplicated and checkpointed once, and the label table is checkpointed
+    every round, so lineage stays short and a lost executor recomputes at
+    most one round.
 
     Returns ``right``, ``component_id``.
     """
@@ -28,9 +33,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     labels = links.select(right).distinct().withColumn("label", F.col(right)).checkpoint()
     for _ in range(max_rounds):
         left_labels = links.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        new_labels = (
-            links.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label")).checkpoint()
-        )
+        new_labels = links.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label"))
+        for _ in range(SHORTCUTS_PER_ROUND):
+            hops = new_labels.select(F.col(right).alias("label"), F.col("label").alias("hop"))
+            new_labels = new_labels.join(hops, "label", "left").select(
+                right, F.least("label", F.coalesce("hop", "label")).alias("label")
+            )
+        new_labels = new_labels.checkpoint()
         changed = (
             new_labels.join(labels.withColumnRenamed("label", "old"), right)
             .where(F.col("label") != F.col("old"))

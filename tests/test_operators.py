@@ -128,3 +128,12 @@ def test_heavy_hitters_exact(spark):
     assert got == [(1, 0.5), (2, 0.3)]
 
 
+
+
+def test_components_on_a_long_chain(spark):
+    """A chain of 60 movies linked through one user each settles in far fewer than 60 rounds."""
+    edges = [(user, movie) for user in range(60) for movie in (user, user + 1)]
+    df = spark.createDataFrame(edges, "user_id long, movie_id int")
+    labels = graph.bipartite_components(df, "user_id", "movie_id", max_rounds=12)
+    got = {r.movie_id: r.component_id for r in labels.collect()}
+    assert got == {movie: 0 for movie in range(61)}
