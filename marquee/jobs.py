@@ -369,3 +369,9 @@ def support_size_by_r(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-supported movie's ten most similar movies by cosine over common raters."""
     return sim.similar_movies(sim.movie_similarity(_current(spark, data_dir)))
+
+
+def contrarian_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contrarian report as it stood at the end of each year of loading."""
+    history = ratings(spark, data_dir)
+    return con.contrarian_report_history(history, titles(spark, data_dir), con.year_end_cutoffs(history))

@@ -17,6 +17,8 @@ sits whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -576,3 +578,44 @@ counts AS (
   WHERE movie_id IN (SELECT movie_id FROM movie_titles) GROUP BY movie_id)
 SELECT CAST(g.r AS INTEGER) AS r, (SELECT COUNT(*) FROM counts WHERE n >= g.r) AS n_movies
 FROM (SELECT unnest({SUPPORT_GRID}) AS r) g"""
+
+
+def contrarian_report_history(
+    ratings: DataFrame,
+    titles: DataFrame,
+    cutoffs: list,
+    min_ratings: int = DEFAULT_R,
+    n_movies: int = DEFAULT_M,
+    n_users: int = DEFAULT_U,
+) -> DataFrame:
+    """The report as it stood at each cutoff: from ratings loaded before it.
+
+    ``cutoffs`` are timestamps; each report sees the rows with ``loaded_at``
+    before its cutoff (the filter reaches the Parquet scan), and its rows are
+    tagged ``as_of``.  Columns: as_of, user_id, title, release_year,
+    rating_date.
+    """
+    if not cutoffs:
+        raise ValueError("cutoffs must name at least one time")
+    parts = []
+    for cutoff in sorted(cutoffs):
+        loaded = ratings.where(F.col("loaded_at") < F.lit(cutoff))
+        report = contrarian_report(loaded, titles, min_ratings, n_movies, n_users)
+        parts.append(report.select(F.lit(cutoff).cast("timestamp").alias("as_of"), *REPORT_COLUMNS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def year_end_cutoffs(ratings: DataFrame) -> list:
+    """The first instant (UTC) of each year after a year in which rows were loaded.
+
+    One small aggregation; the list grows with the span of load years, not
+    with the data.
+    """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    years = ratings.agg(F.min(F.year(utc_day)).alias("lo"), F.max(F.year(utc_day)).alias("hi")).first()
+    if years["lo"] is None:
+        return []
+    return [dt.datetime(y + 1, 1, 1, tzinfo=dt.timezone.utc) for y in range(years["lo"], years["hi"] + 1)]

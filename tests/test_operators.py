@@ -137,3 +137,19 @@ def test_components_on_a_long_chain(spark):
     labels = graph.bipartite_components(df, "user_id", "movie_id", max_rounds=12)
     got = {r.movie_id: r.component_id for r in labels.collect()}
     assert got == {movie: 0 for movie in range(61)}
+
+
+def test_report_history_equals_reports_on_loaded_prefixes(spark):
+    """Each as-of report equals the report over the rows loaded before its cutoff."""
+    data_dir = os.path.join(data_root(), "sf0.01")
+    history = jobs.ratings(spark, data_dir)
+    titles = jobs.titles(spark, data_dir)
+    cutoffs = con.year_end_cutoffs(history)
+    assert cutoffs[0].year >= 2000 and cutoffs == sorted(cutoffs)
+    got = con.contrarian_report_history(history, titles, cutoffs[-3:])
+    rows = got.collect()
+    for cutoff in cutoffs[-3:]:
+        want = con.contrarian_report(history.where(F.col("loaded_at") < F.lit(cutoff)), titles)
+        mine = [tuple(r)[1:] for r in rows if r.as_of.replace(tzinfo=None) == cutoff.replace(tzinfo=None)]
+        assert sorted(mine) == sorted(tuple(r) for r in want.collect())
+    assert {r.as_of.year for r in rows} <= {c.year for c in cutoffs}
