@@ -98,3 +98,41 @@ def test_factor_model_beats_movie_means(spark):
     baseline = models.rmse(models.movie_mean_baseline(current).join(scored.select("user_id", "movie_id"), ["user_id", "movie_id"]))
     assert error <= 0.98
     assert error <= 0.95 * baseline
+
+
+def test_median_within_bounds(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    medians = {r.movie_id: r.median_rating for r in jobs.approx_median_rating_per_movie(spark, data_dir).collect()}
+    current = jobs._current(spark, data_dir).join(jobs.titles(spark, data_dir).select("movie_id"), "movie_id", "left_semi")
+    stars = {}
+    for r in current.select("movie_id", "rating").collect():
+        stars.setdefault(r.movie_id, []).append(r.rating)
+    supported = {m: s for m, s in stars.items() if len(s) >= 50}
+    assert set(medians) == set(supported)
+    for movie, values in supported.items():
+        v, n = medians[movie], len(values)
+        assert sum(x < v for x in values) <= 0.51 * n
+        assert sum(x <= v for x in values) >= 0.49 * n
+
+
+def test_movie_clusters_cover_catalogued_rated_movies(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    clusters = jobs.movie_profile_clusters(spark, data_dir).collect()
+    rated = {r.movie_id for r in jobs._current(spark, data_dir).join(
+        jobs.titles(spark, data_dir).select("movie_id"), "movie_id", "left_semi").select("movie_id").distinct().collect()}
+    assert {r.movie_id for r in clusters} == rated and len(clusters) == len(rated)
+    assert {r.cluster for r in clusters} == set(range(models.N_CLUSTERS))
+
+
+def test_recommendations_skip_rated_and_uncatalogued(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    recs = jobs.top_n_recommendations(spark, data_dir).cache()
+    current = jobs._current(spark, data_dir)
+    assert recs.join(current, ["user_id", "movie_id"]).count() == 0
+    assert recs.join(jobs.titles(spark, data_dir), "movie_id", "left_anti").count() == 0
+    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank_no").alias("top")).collect()
+    assert per_user and all(r.n == r.top <= 10 for r in per_user)
+    scores = recs.orderBy("user_id", "rank_no").collect()
+    for a, b in zip(scores, scores[1:]):
+        if a.user_id == b.user_id:
+            assert (a.score, -a.movie_id) >= (b.score, -b.movie_id)
