@@ -153,3 +153,32 @@ def test_report_history_equals_reports_on_loaded_prefixes(spark):
         mine = [tuple(r)[1:] for r in rows if r.as_of.replace(tzinfo=None) == cutoff.replace(tzinfo=None)]
         assert sorted(mine) == sorted(tuple(r) for r in want.collect())
     assert {r.as_of.year for r in rows} <= {c.year for c in cutoffs}
+
+
+def test_current_ratings_on_extreme_values(spark):
+    """Brute force over random rows with extreme dates, load times and stars (made up for the test)."""
+    rng = random.Random(1)
+    utc = dt.timezone.utc
+    dates = [None, dt.date(1, 1, 1), dt.date(1900, 1, 1), dt.date(1969, 12, 31), dt.date(2005, 1, 1), dt.date(9999, 12, 31)]
+    loads = [
+        dt.datetime(1, 1, 2, tzinfo=utc),
+        dt.datetime(1960, 1, 1, 0, 0, 0, 1, tzinfo=utc),
+        dt.datetime(2005, 1, 1, tzinfo=utc),
+        dt.datetime(2005, 1, 1, 0, 0, 0, 1, tzinfo=utc),
+        dt.datetime(9999, 12, 30, tzinfo=utc),
+    ]
+    stars = [-(2**31), 2**31 - 1, 0, 5, -1, None]
+    rows = [(rng.randrange(3), rng.randrange(3), rng.choice(stars), rng.choice(dates), rng.choice(loads)) for _ in range(400)]
+    got = {(r.user_id, r.movie_id): tuple(r)[2:] for r in current_ratings(
+        spark.createDataFrame(rows, schemas.MOVIE_RATINGS)).collect()}
+
+    def rank(row):
+        return (row[3] is not None, row[3] or dt.date.min, row[4], row[2] is not None, row[2] or 0)
+
+    best = {}
+    for row in rows:
+        if (row[0], row[1]) not in best or rank(row) > rank(best[(row[0], row[1])]):
+            best[(row[0], row[1])] = row
+    want = {(r.user_id, r.movie_id): tuple(r)[2:] for r in spark.createDataFrame(
+        list(best.values()), schemas.MOVIE_RATINGS).collect()}
+    assert got == want
