@@ -375,3 +375,10 @@ def contrarian_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contrarian report as it stood at the end of each year of loading."""
     history = ratings(spark, data_dir)
     return con.contrarian_report_history(history, titles(spark, data_dir), con.year_end_cutoffs(history))
+
+
+def rejected_line_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rating lines per delivery folder, arrival day and reason."""
+    return rf.rejected_line_trend(
+        read_table(spark, data_dir, "delivery_files"), read_table(spark, data_dir, "rating_lines")
+    )

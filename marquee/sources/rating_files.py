@@ -355,3 +355,34 @@ SELECT f.delivery, f.n_files, f.n_empty_files, COALESCE(l.n_rejected_files, 0) A
        COALESCE(l.n_rejected_lines, 0) AS n_rejected_lines
 FROM per_files f LEFT JOIN per_lines l ON f.delivery = l.delivery"""
 )
+
+
+def rejected_line_trend(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rejected lines per delivery folder, arrival day (UTC) and reason.
+
+    The rejects are joined to the listing (one row per file) for the arrival
+    time, then counted in one aggregation.  Columns: delivery, arrival_date,
+    reason, n_lines, n_files.
+    """
+    arrivals = files.select(
+        "file_path",
+        F.date_from_unix_date(
+            F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).cast("int")
+        ).alias("arrival_date"),
+    )
+    rejects = rejected_lines(lines).join(arrivals, "file_path")
+    folder = F.regexp_extract(F.col("file_path"), r"^(.*)/[^/]*$", 1)
+    return rejects.groupBy(folder.alias("delivery"), "arrival_date", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("file_path").alias("n_files")
+    )
+
+
+REJECTED_LINE_TREND_SQL = (
+    "WITH " + RATING_LINES_CLASSIFIED_SQL + r"""
+SELECT regexp_extract(c.file_path, '^(.*)/[^/]*$', 1) AS delivery,
+       CAST(timezone('UTC', d.arrived_at) AS DATE) AS arrival_date, c.reason,
+       COUNT(*) AS n_lines, COUNT(DISTINCT c.file_path) AS n_files
+FROM classified_lines c JOIN delivery_files d ON c.file_path = d.file_path
+WHERE c.reason IS NOT NULL
+GROUP BY 1, 2, 3"""
+)

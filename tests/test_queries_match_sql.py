@@ -22,6 +22,7 @@ CASES = {
     **{n: rating_files for n in [
         "consolidate_rating_files", "rating_line_rejects", "rating_file_inventory",
         "propagate_header_key", "short_line_quarantine", "delivery_load_summary",
+        "rejected_line_trend",
     ]},
     **{n: titles for n in ["load_title_catalogue", "title_line_rejects"]},
     **{n: activity for n in [
