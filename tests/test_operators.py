@@ -182,3 +182,13 @@ def test_current_ratings_on_extreme_values(spark):
     want = {(r.user_id, r.movie_id): tuple(r)[2:] for r in spark.createDataFrame(
         list(best.values()), schemas.MOVIE_RATINGS).collect()}
     assert got == want
+
+
+def test_flagship_reuses_the_current_ratings_shuffle(spark):
+    """The history is reduced and shuffled once; later stages reuse that exchange."""
+    data_dir = os.path.join(data_root(), "sf0.01")
+    df = jobs.contrarian_report(spark, data_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet [user_id") == 1
