@@ -136,3 +136,13 @@ def test_recommendations_skip_rated_and_uncatalogued(spark):
     for a, b in zip(scores, scores[1:]):
         if a.user_id == b.user_id:
             assert (a.score, -a.movie_id) >= (b.score, -b.movie_id)
+
+
+def test_all_zero_stars_give_null_similarity(spark):
+    """Users whose common stars are all zero (made up for the test) have no cosine; they rank last."""
+    rows = [(1, m, 0.0) for m in range(6)] + [(2, m, 0.0) for m in range(6)] + [(3, m, 3.0) for m in range(6)]
+    df = spark.createDataFrame(rows, "entity long, feature long, value double")
+    sums = {(r.a, r.b): r for r in pairs.pair_sums(df, 2, 2).withColumn("sim", pairs.cosine()).collect()}
+    assert sums[(1, 2)].sim is None and sums[(1, 3)].sim is None
+    top = {(r.a, r.rank_no): (r.b, r.similarity) for r in pairs.top_neighbours(df, 2, 2, 5).collect()}
+    assert top[(3, 1)] == (1, None) and top[(3, 2)] == (2, None)
