@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder of the Parquet tables")
     source.add_argument("--rating-files", help="folder of raw per-movie rating files")
     report.add_argument("--titles", help="raw title catalogue file (with --rating-files)")
+    report.add_argument("--encoding", help="character set of the raw files when not UTF-8, e.g. ISO-8859-1")
     report.add_argument("--out", required=True, help="output folder; must not exist yet")
     report.add_argument("--r", type=int, default=contrarian.DEFAULT_R, help="minimum ratings per movie")
     report.add_argument("--m", type=int, default=contrarian.DEFAULT_M, help="number of top movies")
@@ -67,9 +68,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.rating_files:
         if not args.titles:
             raise SystemExit("--titles is required with --rating-files")
-        lines = raw_files.read_rating_file_dir(spark, args.rating_files)
+        lines = raw_files.read_rating_file_dir(spark, args.rating_files, encoding=args.encoding)
         files = raw_files.list_delivery_files(spark, args.rating_files)
-        title_lines = raw_files.read_title_file(spark, args.titles)
+        title_lines = raw_files.read_title_file(spark, args.titles, args.encoding)
         counts = delivery.run_report_job(lines, files, title_lines, args.out, args.r, args.m, args.u)
         print(json.dumps(counts))
         return 0

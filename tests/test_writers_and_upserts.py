@@ -157,3 +157,17 @@ def test_raw_folder_round_trip(spark, scratch):
     assert inventory["mv_0000098.txt"].status == "empty"
     assert inventory["mv_0000099.txt"].n_lines == 2 and inventory["mv_0000099.txt"].status == "ok"
     assert lines.where("file_path like '%mv_0000098.txt'").count() == 0
+
+
+def test_latin1_catalogue_file(spark, scratch):
+    """A Latin-1 catalogue (made up for the test) read with its encoding keeps its accents."""
+    from marquee.sources import raw_files
+    from marquee.sources import titles as tl
+
+    path = os.path.join(scratch, "movie_titles.txt")
+    with open(path, "wb") as handle:
+        handle.write("1,2003,Café Lumière\r\n2,NULL,Señor, the Sequel\r\n".encode("latin-1"))
+    got = sorted(tuple(r) for r in tl.title_catalogue(raw_files.read_title_file(spark, path, "ISO-8859-1")).collect())
+    assert got == [(1, 2003, "Café Lumière"), (2, None, "Señor, the Sequel")]
+    lines = raw_files.read_rating_file_dir(spark, scratch, "movie_titles.txt", "ISO-8859-1")
+    assert [r.line_no for r in lines.collect()] == [1, 2]
