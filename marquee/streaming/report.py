@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.functions.order import movie_rank_order
+from marquee.schemas import REPORT
 from marquee.operators.current import current_ratings
 from marquee.operators.ranking import top_k
 from marquee.plans import contrarian as con
@@ -184,8 +185,7 @@ def start_incremental_report(
         top = spark.read.parquet(f"{out_dir}/top_movies")
         top_ids = [r.movie_id for r in top.select("movie_id").collect()]
         if not top_ids:
-            empty = spark.createDataFrame([], "user_id bigint, title string, release_year int, rating_date date")
-            empty.write.mode("overwrite").parquet(f"{out_dir}/report")
+            spark.createDataFrame([], REPORT).write.mode("overwrite").parquet(f"{out_dir}/report")
             return
         top_buckets = _buckets(spark, top_ids, "int", movie_buckets)
         top_changes = _read_log(spark, by_movie, "movie_bucket", top_buckets)
@@ -193,7 +193,7 @@ def start_incremental_report(
         contrarians = con.contrarian_users(con.cohort(top_current, top), n_users)
         user_ids = [r.user_id for r in contrarians.select("user_id").collect()]
         if not user_ids:
-            favourites = spark.createDataFrame([], "user_id bigint, title string, release_year int, rating_date date")
+            favourites = spark.createDataFrame([], REPORT)
         else:
             chosen_buckets = _buckets(spark, user_ids, "long", user_buckets)
             user_changes = _read_log(spark, by_user, "user_bucket", chosen_buckets)
@@ -202,4 +202,5 @@ def start_incremental_report(
             favourites = con.favourites_of(user_current, titles, chosen).select(*con.REPORT_COLUMNS)
         favourites.write.mode("overwrite").parquet(f"{out_dir}/report")
 
-    return start(current_rating_changes(stream).writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
+    changes = current_rating_changes(stream)
+    return start(changes.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
