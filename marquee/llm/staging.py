@@ -40,3 +40,21 @@ def word_count(text: Column) -> Column:
     """Number of words between white space; 0 for a null or blank text."""
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
     return F.size(words).cast("long")
+
+
+def small_side(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Mark a stored table for broadcasting if it has few rows; larger ones are left to Spark.
+
+    The rows must be narrow.  Counting a stored table reads only file footers.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def document_key() -> list[Column]:
+    """Columns that tell documents apart even when ids repeat or are null."""
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_key")]
+
+
+def same_document(left: str, right: str) -> Column:
+    """Join condition on :func:`document_key` between two aliased frames."""
+    return (F.col(f"{left}.text_key") == F.col(f"{right}.text_key")) & F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id"))
