@@ -130,13 +130,13 @@ def test_heavy_hitters_exact(spark):
 
 
 
-def test_components_on_a_long_chain(spark):
-    """A chain of 60 movies linked through one user each settles in far fewer than 60 rounds."""
-    edges = [(user, movie) for user in range(60) for movie in (user, user + 1)]
+def test_components_on_joined_chains(spark):
+    """Two runs of 200 movies, joined where their ids are highest, with the lowest ids at the far ends."""
+    path = list(range(0, 400, 2)) + list(range(399, 0, -2))
+    edges = [(user, movie) for user, pair in enumerate(zip(path, path[1:])) for movie in pair]
     df = spark.createDataFrame(edges, "user_id long, movie_id int")
-    labels = graph.bipartite_components(df, "user_id", "movie_id", max_rounds=12)
-    got = {r.movie_id: r.component_id for r in labels.collect()}
-    assert got == {movie: 0 for movie in range(61)}
+    got = {r.movie_id: r.component_id for r in graph.bipartite_components(df, "user_id", "movie_id").collect()}
+    assert got == {movie: 0 for movie in range(400)}
 
 
 def test_report_history_equals_reports_on_loaded_prefixes(spark):
