@@ -9,8 +9,9 @@ counts are summed.
 
 Copies are never expanded into all pairs.  Documents with equal sets are one
 node.  Candidates are first compared with one partner per n-gram, and the
-components of the links found; only nodes that share a rare n-gram and are still
-in different components are then compared pair by pair.  Every link between
+components of the links found.  Nodes that share a rare n-gram and are still in
+different components are then paired with each other, unless small bitmaps of
+their sets already prove that they differ too much.  Every link between
 components is found that way, and no cap is set on partners.
 """
 
@@ -35,6 +36,8 @@ PERCENT = 75
 BLOCK = 4_000_000
 # Fragments in which overlaps of candidate pairs are counted: 2**3.
 PART_BITS = 3
+# 64-bit words in the bitmap of a set.
+SKETCH_WORDS = 32
 
 
 def _set_hashes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -130,6 +133,17 @@ def _keep_shared(table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in names)]))
 
 
+def _sketches(ngrams: np.ndarray, offsets: np.ndarray, at_once: int = 4096) -> np.ndarray:
+    """A bitmap per set with one bit for each hash position that its n-grams fall on."""
+    n_bits, out = 64 * SKETCH_WORDS, [np.zeros(0, np.int64)]
+    for first in range(0, len(offsets) - 1, at_once):
+        bounds = offsets[first:first + at_once + 1]
+        bits = np.zeros((len(bounds) - 1, n_bits), dtype=bool)
+        bits[np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), ngrams[bounds[0]:bounds[-1]] % np.uint64(n_bits)] = True
+        out.append(np.packbits(bits, axis=1).reshape(-1).view(np.int64))
+    return np.concatenate(out)
+
+
 def _regroup(percent: int):
     """Put a block's documents together again, leaving out those that cannot reach the threshold."""
 
@@ -144,7 +158,9 @@ def _regroup(percent: int):
         order = np.lexsort((ngrams, counts, owners))
         offsets = np.concatenate([[0], np.cumsum(shared[kept])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ngrams[order].view(np.int64)))
-        return pa.table({"node": nodes[kept], "n": sizes[kept], "shared": lists})
+        sketch = _sketches(ngrams[order], offsets)
+        sketches = pa.ListArray.from_arrays(pa.array(np.arange(kept.sum() + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketch))
+        return pa.table({"node": nodes[kept], "n": sizes[kept], "shared": lists, "sketch": sketches})
 
     return regroup
 
@@ -154,13 +170,23 @@ def candidate_sets(docs: DataFrame, total: int, width: int = WIDTH, percent: int
     packed = packed_ngrams(docs, total // BLOCK + 1, width)
     counted = packed.groupBy("fragment").applyInArrow(
         _keep_shared, "block long, owners binary, ngrams binary, counts binary, nodes binary, sizes binary")
-    sets = counted.groupBy("block").applyInArrow(_regroup(percent), "node long, n long, shared array<long>")
-    return sets.groupBy("node").agg(F.first("n").alias("n"), F.first("shared").alias("shared"))
+    sets = counted.groupBy("block").applyInArrow(_regroup(percent), "node long, n long, shared array<long>, sketch array<long>")
+    return sets.groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "shared", "sketch")))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two sets could be similar if all shared n-grams of the poorer one were common."""
+    both = percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
     most = F.least(F.col(f"{a}.s"), F.col(f"{b}.s"))
+    # What follows the first common n-gram in either set must hold the rest of the overlap.
+    rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.pos"), F.col(f"{b}.n") - F.col(f"{b}.pos"))
+    return F.least(most, rest) * (100 + percent) >= both
+
+
+def _still_may_link(a: str, b: str, percent: int) -> Column:
+    """The same, less the n-grams that fall on positions where the other set has none."""
+    missing = lambda x, y: sum(F.bit_count(F.col(f"{x}.w{i}").bitwiseAND(F.bitwise_not(F.col(f"{y}.w{i}")))) for i in range(SKETCH_WORDS))
+    most = F.least(F.col(f"{a}.s") - missing(a, b), F.col(f"{b}.s") - missing(b, a))
     return most * (100 + percent) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
@@ -182,9 +208,10 @@ def linked_nodes(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components of similar sets: ``node, component``; sets without a partner are not listed."""
     # Two similar sets share an n-gram among the first of each, in global order.
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
-    entries = staged(sets.select("node", "n", F.size("shared").alias("s"), F.explode(
-        F.slice("shared", 1, F.greatest(first, F.lit(0)).cast("int"))).alias("ngram")), "ngram-prefixes")
-    pivots = entries.groupBy("ngram").agg(F.min(F.struct("node", "n", "s")).alias("p"), F.max("node").alias("last")).where(
+    entries = staged(sets.select("node", "n", F.size("shared").alias("s"), F.posexplode(
+        F.slice("shared", 1, F.greatest(first, F.lit(0)).cast("int"))).alias("at", "ngram")).select(
+            "node", "n", "s", "ngram", (F.col("n") - F.col("s") + F.col("at")).alias("pos")), "ngram-prefixes")
+    pivots = entries.groupBy("ngram").agg(F.min(F.struct("node", "n", "s", "pos")).alias("p"), F.max("node").alias("last")).where(
         "p.node <> last").select("ngram", "p.*")
     tried = staged(entries.alias("x").join(pivots.alias("y"), "ngram").where("x.node <> y.node").where(
         _may_link("x", "y", percent)).select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct(), "ngram-pairs")
@@ -193,9 +220,12 @@ def linked_nodes(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     open_ = labelled.groupBy("ngram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    labelled = staged(labelled.join(open_.select("ngram"), "ngram", "left_semi"), "ngram-open")
+    words = [F.col("sketch")[i].alias(f"w{i}") for i in range(SKETCH_WORDS)]
+    labelled = labelled.join(open_.select("ngram"), "ngram", "left_semi").join(sets.select("node", *words), "node")
     apart = labelled.alias("x").join(labelled.alias("y"), "ngram").where("x.label <> y.label AND x.node < y.node").where(
-        _may_link("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        _may_link("x", "y", percent) & _still_may_link("x", "y", percent)).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    apart = staged(apart, "ngram-apart")
     left = staged(apart.join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
     more = staged(links.unionByName(similar_pairs(left, sets, percent)), "ngram-links")
     return connected_components(more).withColumnRenamed("component_id", "component")
