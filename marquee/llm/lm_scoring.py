@@ -32,7 +32,7 @@ from marquee.session import ship_package
 SAMPLE_DOCUMENTS = 1500
 WINDOW, STRIDE = 32, 24
 CLASSES, SHARED_CLASSES, WIDTH = 512, 128, 24
-STEPS, BATCH = 500, 48
+STEPS, BATCH = 1500, 48
 END = 50256
 FRAGMENT_BYTES = 32 << 20
 # How the vocabulary's byte pairs split a text.
