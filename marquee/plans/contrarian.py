@@ -273,7 +273,7 @@ def favourites_of(current: DataFrame, titles: DataFrame, users: DataFrame | None
     scope = current if users is None else current.join(F.broadcast(users.select("user_id")), "user_id")
     rated = scope.join(catalogue(titles), "movie_id", "left")
     key = F.struct(
-        (-F.col("rating")).alias("neg_rating"),
+        (-F.col("rating").cast("long")).alias("neg_rating"),
         F.col("release_year").isNull().alias("unknown_year"),
         (-F.col("release_year")).alias("neg_year"),
         F.col("title").alias("title"),

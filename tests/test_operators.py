@@ -192,3 +192,10 @@ def test_flagship_reuses_the_current_ratings_shuffle(spark):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
     assert final.count("FileScan parquet [user_id") == 1
+
+
+def test_favourite_with_the_lowest_storable_stars(spark):
+    """The smallest integer has no positive counterpart of its own type."""
+    current = spark.createDataFrame([(1, 1, -2147483648, None)], "user_id long, movie_id int, rating int, rating_date date")
+    titles = spark.createDataFrame([(1, 2000, "A")], "movie_id int, release_year int, title string")
+    assert [r.rating for r in con.favourites_of(current, titles).collect()] == [-2147483648]
