@@ -2,8 +2,10 @@
 
 The model is trained with numpy on a bounded sample of documents.  It predicts
 the class of the next subword; frequent subwords are classes of their own, and
-rare ones share classes in which each has its observed share.  Texts are scored
-in overlapping windows, many at once, and each token counts in one window only.
+rare ones share classes in which each has its observed share.  It first predicts
+the group of the class, then the class in its group, so a token costs two short
+sums instead of one over all classes.  Texts are scored in overlapping windows,
+many at once, and each token counts in one window only.
 
 Word counts for a unigram baseline cover every document.  Words are hashed and
 packed by fragment, so each fragment's counts are complete in one task, and only
@@ -30,9 +32,12 @@ from marquee.llm.words import hashed_words
 from marquee.session import ship_package
 
 SAMPLE_DOCUMENTS = 1500
-WINDOW, STRIDE = 32, 24
-CLASSES, SHARED_CLASSES, WIDTH = 512, 128, 24
-STEPS, BATCH = 1500, 48
+WINDOW, STRIDE = 32, 28
+GROUPS, MEMBERS, WIDTH = 64, 64, 32
+CLASSES, SHARED_CLASSES, PREDECESSORS = GROUPS * MEMBERS, 512, 256
+STEPS, BATCH, RATE = 2000, 96, 0.02
+UNSEEN = 0.1
+WINDOWS_AT_ONCE, CHUNKS_AT_ONCE = 128, 32
 END = 50256
 FRAGMENT_BYTES = 32 << 20
 # How the vocabulary's byte pairs split a text.
@@ -46,14 +51,33 @@ def subwords(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+def _softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
+    x = np.exp(x - x.max(axis=axis, keepdims=True))
+    x /= x.sum(axis=axis, keepdims=True)
+    return x
+
+
+def _log_chance(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log probability of each row's target; choices run down the columns, where numpy sums fastest."""
+    logits = weights.T @ rows.T
+    logits += bias[:, None]
+    logits -= logits.max(axis=0)
+    chosen = logits[target, np.arange(len(target))]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def _by_group(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs among the classes, with their positions."""
+    group = classes // MEMBERS
+    order = np.argsort(group, kind="stable")
+    bounds = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    for g in np.flatnonzero(np.diff(bounds)):
+        yield g, order[bounds[g]:bounds[g + 1]]
 
 
 @dataclass
 class AttentionModel:
-    """One causal attention head between class embeddings and a softmax over classes."""
+    """One causal attention head between class embeddings, then a softmax over groups and one inside the group."""
 
     weights: dict[str, np.ndarray]
     class_of: np.ndarray
@@ -63,20 +87,38 @@ class AttentionModel:
         w = self.weights
         h = w["embed"][x] + w["place"][: x.shape[1]]
         q, k, v = h @ w["q"], h @ w["k"], h @ w["v"]
-        scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
-        attention = _softmax(np.where(np.tri(x.shape[1], dtype=bool), scores, np.float32(-1e9)))
+        scores = k @ (q / np.float32(np.sqrt(WIDTH))).transpose(0, 2, 1)
+        scores += np.float32(-1e9) * np.tri(x.shape[1], k=-1, dtype=np.float32)
+        attention = _softmax(scores, axis=1).transpose(0, 2, 1)
         mixed = h + attention @ v
         return h, q, k, v, attention, mixed
 
+    def log_chance(self, mixed: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log probability of each row's target class."""
+        w = self.weights
+        found = _log_chance(mixed, w["groups"], w["group_bias"], target // MEMBERS)
+        for g, rows in _by_group(target):
+            found[rows] += _log_chance(mixed[rows], w["members"][g], w["member_bias"][g], target[rows] % MEMBERS)
+        return found
+
     def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross entropy of the next classes ``y``."""
         w = self.weights
         h, q, k, v, attention, mixed = self.forward(x)
-        error = _softmax(mixed @ w["out"] + w["bias"])
-        error[np.arange(len(x))[:, None], np.arange(x.shape[1]), y] -= 1
-        error /= y.size
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        d_mixed = error @ w["out"].T
+        rows, target = flat(mixed), y.ravel()
+        error = _softmax(rows @ w["groups"] + w["group_bias"])
+        error[np.arange(len(target)), target // MEMBERS] -= 1
+        error /= y.size
+        d_rows = error @ w["groups"].T
+        d_members, d_member_bias = np.zeros_like(w["members"]), np.zeros_like(w["member_bias"])
+        for g, at in _by_group(target):
+            inner = _softmax(rows[at] @ w["members"][g] + w["member_bias"][g])
+            inner[np.arange(len(at)), target[at] % MEMBERS] -= 1
+            inner /= y.size
+            d_rows[at] += inner @ w["members"][g].T
+            d_members[g], d_member_bias[g] = rows[at].T @ inner, inner.sum(0)
+        d_mixed = d_rows.reshape(mixed.shape)
         d_attention = d_mixed @ v.transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
         d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mixed
@@ -84,7 +126,8 @@ class AttentionModel:
         d_embed = np.zeros_like(w["embed"])
         np.add.at(d_embed, x, d_h)
         return {"embed": d_embed, "place": d_h.sum(0), "q": flat(h).T @ flat(d_q), "k": flat(h).T @ flat(d_k),
-                "v": flat(h).T @ flat(d_v), "out": flat(mixed).T @ flat(error), "bias": flat(error).sum(0)}
+                "v": flat(h).T @ flat(d_v), "groups": rows.T @ error, "group_bias": error.sum(0),
+                "members": d_members, "member_bias": d_member_bias}
 
     def score(self, ids: list[list[int]]) -> np.ndarray:
         """Log10 probability of each id list and its end."""
@@ -95,45 +138,79 @@ class AttentionModel:
         flat = np.concatenate([np.array([END, *i, END], dtype=np.int64) for i in ids] + [np.full(WINDOW + 1, END)])
         begin = np.cumsum(lengths + 1) - lengths - 1
         total = np.zeros(len(ids))
-        for a in range(0, len(owner), 256):
-            own, no = owner[a:a + 256], number[a:a + 256]
+        mixed, targets, owners = [], [], []
+
+        def add() -> None:
+            target = np.concatenate(targets)
+            log_p = self.log_chance(np.concatenate(mixed), self.class_of[target]) + self.log_share[target]
+            np.add(total, np.bincount(np.concatenate(owners), log_p / np.log(10), len(ids)), out=total)
+            for part in (mixed, targets, owners):
+                part.clear()
+
+        for a in range(0, len(owner), WINDOWS_AT_ONCE):
+            own, no = owner[a:a + WINDOWS_AT_ONCE], number[a:a + WINDOWS_AT_ONCE]
             at = no[:, None] * STRIDE + np.arange(WINDOW)
             tokens = flat[np.minimum(begin[own][:, None] + np.concatenate([at, at[:, -1:] + 1], axis=1), len(flat) - 1)]
             fresh = (at < lengths[own][:, None]) & ((no[:, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
-            mixed = self.forward(self.class_of[tokens[:, :-1]])[-1][fresh]
-            target = tokens[:, 1:][fresh]
-            logits = mixed @ self.weights["out"] + self.weights["bias"]
-            top = logits.max(axis=1)
-            log_p = logits[np.arange(len(target)), self.class_of[target]] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
-            np.add.at(total, np.broadcast_to(own[:, None], fresh.shape)[fresh], (log_p + self.log_share[target]) / np.log(10))
+            mixed.append(self.forward(self.class_of[tokens[:, :-1]])[-1][fresh])
+            targets.append(tokens[:, 1:][fresh])
+            owners.append(np.repeat(own, fresh.sum(axis=1)))
+            if len(mixed) == CHUNKS_AT_ONCE:
+                add()
+        if mixed:
+            add()
         return total
 
 
-def train_model(ids: list[list[int]], steps: int = STEPS, seed: int = 1) -> AttentionModel:
-    """Train on id lists with Adam; without any, all subwords are equally likely in their class."""
-    stream = np.array([END] + [t for i in ids for t in (*i, END)] + [END] * (WINDOW + 1), dtype=np.int64)
-    seen = np.bincount(stream, minlength=END + 1) + 0.5
+def _subword_classes(stream: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The class of each subword, numbered so that classes with similar predecessors form a group.
+
+    Halving all classes at the median of one principal direction after another
+    gives groups of equal size.
+    """
     ranks = np.argsort(-seen, kind="stable")
-    class_of = np.empty(END + 1, dtype=np.int64)
+    class_of = np.empty(len(seen), dtype=np.int64)
     single = CLASSES - SHARED_CLASSES
     class_of[ranks[:single]] = np.arange(single)
     mass = np.cumsum(seen[ranks[single:]])
     class_of[ranks[single:]] = single + np.minimum(mass / mass[-1] * SHARED_CLASSES, SHARED_CLASSES - 1).astype(int)
-    log_share = np.log(seen / np.bincount(class_of, seen)[class_of])
+    before, after = class_of[stream[:-1]], class_of[stream[1:]]
+    frequent = before < PREDECESSORS
+    pairs = np.bincount(after[frequent] * PREDECESSORS + before[frequent], minlength=CLASSES * PREDECESSORS).reshape(CLASSES, -1)
+    profile = np.sqrt(pairs / np.maximum(1, pairs.sum(axis=1, keepdims=True)))
+    profile -= profile.mean(axis=0)
+    directions = profile @ np.linalg.eigh(profile.T @ profile)[1][:, ::-1]
+    order = np.arange(CLASSES)
+    for level in range(GROUPS.bit_length() - 1):
+        halves = order.reshape(2**level, -1)
+        order = np.take_along_axis(halves, np.argsort(directions[halves, level], axis=1, kind="stable"), axis=1).ravel()
+    return np.argsort(order)[class_of]
+
+
+def train_model(ids: list[list[int]], steps: int = STEPS, seed: int = 1) -> AttentionModel:
+    """Train on id lists with Adam; without any, all subwords are equally likely in their class."""
+    stream = np.array([END] + [t for i in ids for t in (*i, END)] + [END] * (WINDOW + 1), dtype=np.int64)
+    seen = np.bincount(stream, minlength=END + 1) + UNSEEN
+    class_of = _subword_classes(stream, seen)
+    mass = np.bincount(class_of, seen, minlength=CLASSES)
+    log_share = np.log(seen / mass[class_of])
     rng = np.random.default_rng(seed)
-    shapes = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
-    weights = {n: (rng.standard_normal(s) * 0.2).astype(np.float32) for n, s in shapes.items()}
-    weights["bias"] = np.log(np.bincount(class_of, seen, minlength=CLASSES) / seen.sum() + 1e-9).astype(np.float32)
+    shapes = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH),
+              "groups": (WIDTH, GROUPS), "members": (GROUPS, WIDTH, MEMBERS)}
+    weights = {n: (rng.standard_normal(s) * 0.1).astype(np.float32) for n, s in shapes.items()}
+    in_groups = mass.reshape(GROUPS, MEMBERS) + 1e-3
+    weights["group_bias"] = np.log(in_groups.sum(axis=1) / in_groups.sum()).astype(np.float32)
+    weights["member_bias"] = np.log(in_groups / in_groups.sum(axis=1, keepdims=True)).astype(np.float32)
     model = AttentionModel(weights, class_of, log_share)
     first, second = ({n: np.zeros_like(w) for n, w in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         at = rng.integers(0, len(stream) - WINDOW, BATCH)[:, None] + np.arange(WINDOW + 1)
         batch = class_of[stream[at]]
+        rate = RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for n, g in model.gradients(batch[:, :-1], batch[:, 1:]).items():
-            first[n] = 0.9 * first[n] + 0.1 * g
-            second[n] = 0.99 * second[n] + 0.01 * g * g
-            rate = 0.02 * (1 - step / (steps + 1))
-            weights[n] -= (rate * (first[n] / (1 - 0.9**step)) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            first[n] += np.float32(0.1) * (g - first[n])
+            second[n] += np.float32(0.01) * (g * g - second[n])
+            weights[n] -= np.float32(rate) * first[n] / (np.sqrt(second[n]) + np.float32(1e-8))
     return model
 
 

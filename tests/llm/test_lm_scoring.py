@@ -42,3 +42,4 @@ def test_counts_are_exact_and_training_helps_on_held_out_documents(spark):
     learned = [encode(t) for d, t in texts.items() if t and not is_held(d)]
     untrained = lm.train_model(learned, steps=0).score([encode(texts[r.doc_id] or "") for r in held]).sum()
     assert sum(r.score for r in held) > 0.97 * untrained
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
