@@ -51,9 +51,11 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+    """Keep each row read from files independently with probability ``fraction``.
 
-    Repeatable for the same seed, input files and partitioning: each task
-    draws from a generator seeded by the seed and its partition index.
+    The draw is a hash of the seed, the file's name and the row's place in it,
+    so the same rows stay however the files are split into tasks, and repeated
+    rows are drawn apart.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 53))
+    return df.where(draw < F.lit(int(fraction * (1 << 53))))

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from marquee import jobs, schemas
-from marquee.operators import graph, sketches
+from marquee.operators import graph, pairs, sketches
 from marquee.operators.current import current_ratings
 from marquee.plans import contrarian as con
 from tests.conftest import data_root
@@ -199,3 +199,25 @@ def test_favourite_with_the_lowest_storable_stars(spark):
     current = spark.createDataFrame([(1, 1, -2147483648, None)], "user_id long, movie_id int, rating int, rating_date date")
     titles = spark.createDataFrame([(1, 2000, "A")], "movie_id int, release_year int, title string")
     assert [r.rating for r in con.favourites_of(current, titles).collect()] == [-2147483648]
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, tmp_path):
+    spark.range(0, 40_000, 1, 1).selectExpr("id % 7 AS n").write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/rows")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    counts = []
+    try:
+        for size in ("128m", "4k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            sample = sketches.bernoulli_sample(spark.read.parquet(f"{tmp_path}/rows"), 0.1, 3)
+            counts.append(sorted(map(tuple, sample.groupBy("n").count().collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert counts[0] == counts[1]
+    assert 3700 < sum(n for _, n in counts[0]) < 4300
+
+
+def test_neighbours_with_equal_similarity_rank_by_common_features(spark):
+    # Every cosine is exactly 1, though dot / (sqrt * sqrt) rounds differently from pair to pair.
+    rows = [(user, movie, float(stars)) for user, n, stars in ((1, 9, 3), (2, 5, 1), (3, 6, 2), (4, 7, 3), (5, 8, 5)) for movie in range(n)]
+    top = pairs.top_neighbours(spark.createDataFrame(rows, "entity long, feature long, value double"), 1, 4, 5)
+    assert [r.b for r in top.where("a = 1").orderBy("rank_no").collect()] == [5, 4, 3, 2]
