@@ -3,9 +3,9 @@
 The factors and ratings below are random and made up for the tests.
 """
 
-import math
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -55,12 +55,13 @@ def test_top_neighbours_match_brute_force(spark):
     cands = {}
     for (a, b), (n, dot, sa, sb) in sums.items():
         if n >= 2:
-            sim = dot / (math.sqrt(sa) * math.sqrt(sb)) if sa and sb else float("nan")
+            # Squares of similarities as exact fractions, so ties are real ties.
+            sim = Fraction(dot) ** 2 / Fraction(sa * sb) if sa and sb else -1
             cands.setdefault(a, []).append((b, n, sim))
             cands.setdefault(b, []).append((a, n, sim))
     want = {}
     for a, lst in cands.items():
-        lst.sort(key=lambda t: (-(t[2] if t[2] == t[2] else -1e9), -t[1], t[0]))
+        lst.sort(key=lambda t: (-t[2], -t[1], t[0]))
         for i, (b, n, _) in enumerate(lst[:4], start=1):
             want[(a, i)] = (b, n)
     assert got == want
