@@ -8,10 +8,12 @@ n-grams, each pair's overlap is counted fragment by fragment, and the partial
 counts are summed.
 
 Copies are never expanded into all pairs.  Documents with equal sets are one
-node.  Candidates are first compared with one partner per n-gram, and the
-components of the links found.  Nodes that share a rare n-gram and are still in
-different components are then paired with each other, unless small bitmaps of
-their sets already prove that they differ too much.  Every link between
+node.  Candidates are first compared with one partner per n-gram, the one whose
+own n-grams are the most common: in a group of edited copies that is the text
+closest to all others, so that nearly every link of the group leads to it.
+Nodes that share a rare n-gram and are still in different components are then
+paired with each other, unless small bitmaps of their sets already prove that
+they differ too much.  Every link between
 components is found that way, and no cap is set on partners.
 """
 
@@ -158,20 +160,25 @@ def _regroup(percent: int):
         order = np.lexsort((ngrams, counts, owners))
         offsets = np.concatenate([[0], np.cumsum(shared[kept])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ngrams[order].view(np.int64)))
+        # How common a set's n-grams are, on average: highest for the text that others are edited copies of.
+        central = np.bincount(owners, np.log2(counts), minlength=len(nodes))[kept] / sizes[kept]
         sketch = _sketches(ngrams[order], offsets)
         sketches = pa.ListArray.from_arrays(pa.array(np.arange(kept.sum() + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketch))
-        return pa.table({"node": nodes[kept], "n": sizes[kept], "shared": lists, "sketch": sketches})
+        return pa.table({"node": nodes[kept], "n": sizes[kept], "central": central, "shared": lists, "sketch": sketches})
 
     return regroup
 
 
 def candidate_sets(docs: DataFrame, total: int, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``node, n, shared``: sets that may have a similar one, their shared n-grams in global order, rarest first."""
+    """Sets that may have a similar one: ``node, n, central, shared, sketch``.
+
+    ``shared`` has the n-grams that other sets have too, in global order, rarest first.
+    """
     packed = packed_ngrams(docs, total // BLOCK + 1, width)
     counted = packed.groupBy("fragment").applyInArrow(
         _keep_shared, "block long, owners binary, ngrams binary, counts binary, nodes binary, sizes binary")
-    sets = counted.groupBy("block").applyInArrow(_regroup(percent), "node long, n long, shared array<long>, sketch array<long>")
-    return sets.groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "shared", "sketch")))
+    sets = counted.groupBy("block").applyInArrow(_regroup(percent), "node long, n long, central double, shared array<long>, sketch array<long>")
+    return sets.groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "central", "shared", "sketch")))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -190,6 +197,11 @@ def _still_may_link(a: str, b: str, percent: int) -> Column:
     return most * (100 + percent) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
+def _ordered(x: str, y: str) -> list[Column]:
+    """The pair of two aliased nodes, lower one first."""
+    return [F.least(f"{x}.node", f"{y}.node").alias("a"), F.greatest(f"{x}.node", f"{y}.node").alias("b")]
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of pairs ``(a, b)``, those at or above the threshold: overlaps are counted per fragment and summed."""
     part = F.shiftright(F.col("ngram"), 64 - PART_BITS)
@@ -208,23 +220,26 @@ def linked_nodes(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components of similar sets: ``node, component``; sets without a partner are not listed."""
     # Two similar sets share an n-gram among the first of each, in global order.
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
-    entries = staged(sets.select("node", "n", F.size("shared").alias("s"), F.posexplode(
+    entries = staged(sets.select("node", "n", "central", F.size("shared").alias("s"), F.posexplode(
         F.slice("shared", 1, F.greatest(first, F.lit(0)).cast("int"))).alias("at", "ngram")).select(
-            "node", "n", "s", "ngram", (F.col("n") - F.col("s") + F.col("at")).alias("pos")), "ngram-prefixes")
-    pivots = entries.groupBy("ngram").agg(F.min(F.struct("node", "n", "s", "pos")).alias("p"), F.max("node").alias("last")).where(
-        "p.node <> last").select("ngram", "p.*")
+            "node", "n", "central", "s", "ngram", (F.col("n") - F.col("s") + F.col("at")).alias("pos")), "ngram-prefixes")
+    pivots = entries.groupBy("ngram").agg(
+        F.max(F.struct("central", "node", "n", "s", "pos")).alias("p"), F.min("node").alias("low"), F.max("node").alias("high")).where(
+        "low <> high").select("ngram", "p.*")
     tried = staged(entries.alias("x").join(pivots.alias("y"), "ngram").where("x.node <> y.node").where(
-        _may_link("x", "y", percent)).select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct(), "ngram-pairs")
+        _may_link("x", "y", percent)).select(*_ordered("x", "y")).distinct(), "ngram-pairs")
     links = staged(similar_pairs(tried, sets, percent), "ngram-links")
     labels = staged(connected_components(links).withColumnRenamed("component_id", "label"), "ngram-labels")
 
     labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    open_ = labelled.groupBy("ngram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    open_ = labelled.groupBy("ngram").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.max_by("label", F.struct("central", "node")).alias("main")).where("low <> high")
     words = [F.col("sketch")[i].alias(f"w{i}") for i in range(SKETCH_WORDS)]
-    labelled = labelled.join(open_.select("ngram"), "ngram", "left_semi").join(sets.select("node", *words), "node")
-    apart = labelled.alias("x").join(labelled.alias("y"), "ngram").where("x.label <> y.label AND x.node < y.node").where(
-        _may_link("x", "y", percent) & _still_may_link("x", "y", percent)).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    labelled = labelled.join(open_.select("ngram", "main"), "ngram").join(sets.select("node", *words), "node")
+    # Nodes of an n-gram's main component need no comparison with each other.
+    apart = labelled.where("label <> main").alias("x").join(labelled.alias("y"), "ngram").where(
+        "x.label <> y.label AND (y.label = y.main OR x.node < y.node)").where(
+        _may_link("x", "y", percent) & _still_may_link("x", "y", percent)).select(*_ordered("x", "y")).distinct()
     apart = staged(apart, "ngram-apart")
     left = staged(apart.join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
     more = staged(links.unionByName(similar_pairs(left, sets, percent)), "ngram-links")
