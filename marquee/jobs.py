@@ -429,7 +429,7 @@ def support_size_by_r(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-supported movie's ten most similar movies by cosine over common raters."""
-    return sim.similar_movies(sim.movie_similarity(_current(spark, data_dir)))
+    return sim.similar_movies(sim.movie_pairs(_current(spark, data_dir)))
 
 
 def contrarian_report_history(spark: SparkSession, data_dir: str) -> DataFrame:

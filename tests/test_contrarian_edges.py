@@ -154,3 +154,11 @@ def test_parameters_below_one_are_rejected(spark):
         contrarian_report_from_files(lines, titles_df(spark), 0, 2, 3)
     with pytest.raises(ValueError):
         contrarian_report_from_files(lines, titles_df(spark), 3, 2, 0)
+
+
+def test_movies_tied_at_the_cut_are_listed_with_their_selection(spark):
+    board = spark.createDataFrame(
+        [(1, 11, 4.5, 2001, "A"), (2, 12, 4.0, 2002, "B"), (3, 13, 4.0, 2003, "C"), (4, 14, 3.0, 2004, "D")],
+        "rank_no int, movie_id int, avg_rating double, release_year int, title string")
+    rows = con.top_movie_cut_ties(board, 2).collect()
+    assert sorted((r.movie_id, r.selected) for r in rows) == [(12, True), (13, False)]

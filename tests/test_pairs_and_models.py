@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators import pairs
-from marquee.plans import models
+from marquee.plans import models, similarity
 from tests.conftest import data_root
 
 
@@ -147,3 +147,11 @@ def test_all_zero_stars_give_null_similarity(spark):
     assert sums[(1, 2)].sim is None and sums[(1, 3)].sim is None
     top = {(r.a, r.rank_no): (r.b, r.similarity) for r in pairs.top_neighbours(df, 2, 2, 5).collect()}
     assert top[(3, 1)] == (1, None) and top[(3, 2)] == (2, None)
+
+
+def test_equally_similar_movies_rank_by_common_raters(spark):
+    """Both cosines are 1, but the one over five raters is computed a little lower."""
+    rows = [(u, m, 1) for m, raters in ((1, 5), (2, 5), (3, 4)) for u in range(raters)]
+    current = spark.createDataFrame(rows, "user_id long, movie_id int, rating int")
+    ranked = similarity.similar_movies(similarity.movie_pairs(current, min_ratings=4)).where("movie_id = 1")
+    assert [r.similar_id for r in ranked.orderBy("rank_no").collect()] == [2, 3]
