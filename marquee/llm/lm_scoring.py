@@ -7,9 +7,9 @@ the group of the class, then the class in its group, so a token costs two short
 sums instead of one over all classes.  Texts are scored in overlapping windows,
 many at once, and each token counts in one window only.
 
-Word counts for a unigram baseline cover every document.  Words are hashed and
-packed by fragment, so each fragment's counts are complete in one task, and only
-sums per document come back.
+Word counts for a unigram baseline cover every document.  Each block of documents
+counts its distinct words first, so a frequent word is one entry for each block
+when the totals of a fragment of all words are summed in one task.
 """
 
 from __future__ import annotations
@@ -135,7 +135,7 @@ class AttentionModel:
         counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
         owner = np.repeat(np.arange(len(ids)), counts)
         number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        flat = np.concatenate([np.array([END, *i, END], dtype=np.int64) for i in ids] + [np.full(WINDOW + 1, END)])
+        flat = np.concatenate([part for i in ids for part in ([END], np.asarray(i, dtype=np.int64), [END])] + [np.full(WINDOW + 1, END)])
         begin = np.cumsum(lengths + 1) - lengths - 1
         total = np.zeros(len(ids))
         mixed, targets, owners = [], [], []
@@ -214,70 +214,87 @@ def train_model(ids: list[list[int]], steps: int = STEPS, seed: int = 1) -> Atte
     return model
 
 
-_DOCS = "doc_ids array<string>, held array<boolean>, n_words array<long>, scores array<double>"
+_BLOCKS = "block long, fragment int, doc_ids array<string>, held array<boolean>, n_words array<long>, places binary"
 
 
-def score_documents(docs: DataFrame, model: AttentionModel, vocabulary: str) -> DataFrame:
-    """Model score and unigram baseline of rows ``(doc_id, text, held_out)``; only the others are counted."""
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """Numbers of all binary values of a column, one after another."""
+    return np.concatenate([np.frombuffer(v, kind) for v in column.to_pylist()] or [np.zeros(0, kind)])
+
+
+def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Blocks of documents as subwords and distinct words, from rows ``(doc_id, text, held_out)``.
+
+    A block has one row with its documents, where ``places`` leads from each
+    word to the block's sorted distinct words.  These follow in one row for each
+    fragment, with their counts outside held-out documents.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = size // FRAGMENT_BYTES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, number = subwords(vocabulary).encode_ordinary, TaskContext.get().partitionId() << 24
         for batch in batches:
-            held = np.array(batch.column("held_out").to_pylist(), dtype=bool)
             for first, hashes, bounds in hashed_words(batch.column("text")):
-                n = len(bounds) - 1
-                part = batch.slice(first, n)
-                fragment = ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-                owners, train = np.repeat(np.arange(n, dtype=np.uint32), np.diff(bounds)), ~held[first:first + n]
-                rows = []
-                for f in range(fragments):
-                    own, inside = f == number % fragments, fragment == f
-                    rows.append({"block": number, "fragment": f, "n": n, "owners": owners[inside].tobytes(), "words": hashes[inside].tobytes(),
-                                 "train": np.packbits(train).tobytes(), "doc_ids": part.column("doc_id").to_pylist() if own else None,
-                                 "held": held[first:first + n].tolist() if own else None, "n_words": np.diff(bounds).tolist() if own else None,
-                                 "scores": model.score([encode(t) for t in part.column("text").to_pylist()]).tolist() if own else None})
-                yield pa.RecordBatch.from_pylist(rows, packed_schema)
+                part = batch.slice(first, len(bounds) - 1)
+                held, n_words = part.column("held_out").to_pylist(), np.diff(bounds)
+                known, places = np.unique(hashes, return_inverse=True)
+                counts = np.bincount(places[np.repeat(~np.array(held, dtype=bool), n_words)], minlength=len(known))
+                rows = [{"block": number, "doc_ids": part.column("doc_id").to_pylist(), "held": held, "n_words": n_words.tolist(),
+                         "places": places.astype(np.uint32).tobytes(),
+                         "ids": [np.array(encode(t), dtype=np.uint16).tobytes() for t in part.column("text").to_pylist()]}]
+                fragment = ((known >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
+                cuts = np.searchsorted(fragment, np.arange(fragments + 1))
+                rows += [{"block": number, "fragment": f, "words": known[cuts[f]:cuts[f + 1]].tobytes(), "counts": counts[cuts[f]:cuts[f + 1]].tobytes()}
+                         for f in np.flatnonzero(np.diff(cuts)).tolist()]
+                yield pa.RecordBatch.from_pylist(rows, schema)
                 number += 1
 
-    lists = [("doc_ids", pa.list_(pa.string())), ("held", pa.list_(pa.bool_())), ("n_words", pa.list_(pa.int64())), ("scores", pa.list_(pa.float64()))]
-    packed_schema = pa.schema([("block", pa.int64()), ("fragment", pa.int32()), ("n", pa.int32()), ("owners", pa.binary()), ("words", pa.binary()), ("train", pa.binary()), *lists])
+    schema = pa.schema([("block", pa.int64()), ("fragment", pa.int32()), ("doc_ids", pa.list_(pa.string())), ("held", pa.list_(pa.bool_())),
+                        ("n_words", pa.list_(pa.int64())), ("places", pa.binary()), ("ids", pa.list_(pa.binary())), ("words", pa.binary()), ("counts", pa.binary())])
+    rows = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"), "held_out")
+    return staged(rows.mapInArrow(pack, f"{_BLOCKS}, ids array<binary>, words binary, counts binary"), "packed-documents")
+
+
+def score_documents(packed: DataFrame, model: AttentionModel) -> DataFrame:
+    """Model score and unigram baseline of packed documents; held-out ones are not counted."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.score([np.frombuffer(i, np.uint16) for i in ids]).tolist() for ids in batch.column("ids").to_pylist()]
+            kept = batch.select([c for c in batch.schema.names if c != "ids"])
+            yield kept.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
 
     def count(table: pa.Table) -> pa.Table:
-        read = lambda name, i, kind: np.frombuffer(table[name][i].as_py(), kind)
-        owners = [read("owners", i, np.uint32) for i in range(len(table))]
-        train = [np.unpackbits(read("train", i, np.uint8))[o].astype(bool) for i, o in enumerate(owners)]
-        words = np.concatenate([read("words", i, np.uint64) for i in range(len(table))])
-        known, counts = np.unique(words[np.concatenate(train)], return_counts=True)
-        place = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-        every = np.where(known[place] == words, counts[place], 0) if len(known) else np.zeros(len(words))
-        logs, hits, at = [], [], 0
-        for i, o in enumerate(owners):
-            c, n = every[at:at + len(o)], table["n"][i].as_py()
-            logs.append(np.bincount(o, np.log10(c + 0.5), n))
-            hits.append(np.bincount(o, c > 0, n).astype(np.int64))
-            at += len(o)
-        distinct = [len(known)] + [0] * (len(table) - 1)
-        return pa.table({"block": table["block"], "logs": logs, "hits": hits, "distinct": distinct} | {n: table[n] for n, _ in lists})
+        words, counts = _joined(table["words"], np.uint64), _joined(table["counts"], np.int64)
+        known, place = np.unique(words, return_inverse=True)
+        totals = np.bincount(place, counts, len(known)).astype(np.int64)
+        ends = np.cumsum([len(w) // 8 for w in table["words"].to_pylist()])
+        distinct = [np.count_nonzero(totals)] + [0] * (len(table) - 1)
+        return pa.table({"block": table["block"], "fragment": table["fragment"], "distinct": distinct,
+                         "totals": [t.tobytes() for t in np.split(totals[place], ends[:-1])]})
 
     def regroup(table: pa.Table) -> pa.Table:
-        own = next(i for i in range(len(table)) if table["doc_ids"][i].is_valid)
-        return pa.table({"doc_id": table["doc_ids"][own].as_py(), "held_out": table["held"][own].as_py(), "n_words": table["n_words"][own].as_py(),
-                         "hits": np.sum(table["hits"].to_pylist(), axis=0), "logs": np.sum(table["logs"].to_pylist(), axis=0), "score": table["scores"][own].as_py()},
+        own = next(row for row in table.select(["doc_ids", "held", "n_words", "places", "scores"]).to_pylist() if row["doc_ids"] is not None)
+        totals = _joined(table.filter(table["totals"].is_valid()).sort_by("fragment")["totals"], np.int64)
+        found, n = totals[np.frombuffer(own["places"], np.uint32)], len(own["doc_ids"])
+        owners = np.repeat(np.arange(n), own["n_words"])
+        return pa.table({"doc_id": own["doc_ids"], "held_out": own["held"], "n_words": own["n_words"],
+                         "hits": np.bincount(owners, found > 0, n).astype(np.int64), "logs": np.bincount(owners, np.log10(found + 0.5), n), "score": own["scores"]},
                         pa.schema([("doc_id", pa.string()), ("held_out", pa.bool_()), ("n_words", pa.int64()), ("hits", pa.int64()), ("logs", pa.float64()), ("score", pa.float64())]))
 
-    rows = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"), "held_out")
-    packed = rows.mapInArrow(pack, f"block long, fragment int, n int, owners binary, words binary, train binary, {_DOCS}")
-    counted = staged(packed.groupBy("fragment").applyInArrow(count, f"block long, logs array<double>, hits array<long>, distinct long, {_DOCS}"), "word-counts")
-    each = staged(counted.groupBy("block").applyInArrow(
+    counted = staged(packed.where("words IS NOT NULL").select("block", "fragment", "words", "counts").groupBy("fragment").applyInArrow(
+        count, "block long, fragment int, distinct long, totals binary"), "word-counts")
+    scored = packed.where("ids IS NOT NULL").select("block", "fragment", "doc_ids", "held", "n_words", "places", "ids").mapInArrow(
+        score, f"{_BLOCKS}, scores array<double>")
+    each = staged(scored.unionByName(counted.drop("distinct"), allowMissingColumns=True).groupBy("block").applyInArrow(
         regroup, "doc_id string, held_out boolean, n_words long, hits long, logs double, score double"), "scored-documents")
     ends, words = each.where("NOT held_out").agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     distinct = (counted.agg(F.sum("distinct")).first()[0] or 0) + (ends > 0)
     total = words + ends
     n_tokens = F.col("n_words") + 1
     return each.select(
-        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "held_out", n_tokens.alias("n_tokens"),
+        "doc_id", "held_out", n_tokens.alias("n_tokens"),
         (F.col("hits") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + float(np.log10(ends + 0.5)) - n_tokens * float(np.log10(total + 0.5 * (distinct + 1)))).alias("base_score"), "score")
 
@@ -290,4 +307,6 @@ def document_scores(spark: SparkSession, data_dir: str, vocabulary: str | None =
     docs = documents(spark, data_dir).select("doc_id", "text", held.alias("held_out"))
     chosen = docs.where("NOT held_out").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     sample = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text").toPandas()["text"]
-    return score_documents(docs, train_model([subwords(vocabulary).encode_ordinary(t) for t in sample]), vocabulary)
+    model = train_model([subwords(vocabulary).encode_ordinary(t) for t in sample])
+    scores = score_documents(pack_documents(docs, vocabulary), model)
+    return scores.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -43,3 +43,13 @@ def test_counts_are_exact_and_training_helps_on_held_out_documents(spark):
     untrained = lm.train_model(learned, steps=0).score([encode(texts[r.doc_id] or "") for r in held]).sum()
     assert sum(r.score for r in held) > 0.97 * untrained
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_a_frequent_word_is_one_entry_for_each_block(spark):
+    docs = spark.createDataFrame([(1, "the " * 50_000 + "end", False), (2, "the end", False), (3, "The new", True)],
+                                 "doc_id long, text string, held_out boolean").coalesce(1)
+    packed = lm.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    counts = [np.frombuffer(r.counts, np.int64).tolist() for r in packed.where("words IS NOT NULL").collect()]
+    assert sorted(sum(counts, [])) == [0, 2, 50_001]
+    got = {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens) for r in lm.score_documents(packed, lm.train_model([], steps=0)).collect()}
+    assert got == {"1": (50_002, 50_002, 50_005), "2": (3, 3, 50_005), "3": (3, 2, 50_005)}
