@@ -4,8 +4,9 @@ Every line is hashed, and each document is paired with the first document that
 holds one of its lines, so a line in many documents gives one pair for each of
 them.  Pairs whose shared lines have few words are dropped: short common lines
 do not make a passage.  The lines of each remaining pair are aligned with a
-patience diff, and aligned runs of ``MIN_WORDS`` words or more are deleted from
-the later document.  The first document to hold a line always keeps it.
+patience diff, passages that were moved or repeated are looked for in what is
+left, and common runs of ``MIN_WORDS`` words or more are deleted from the later
+document.  The first document to hold a line always keeps it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,15 +69,59 @@ def aligned_runs(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return runs
 
 
+def longest_runs(a: list[int], b: list[int]) -> list[int]:
+    """For each line of ``b``, how many lines that end with it also stand together somewhere in ``a``.
+
+    A suffix automaton of ``a`` answers this in linear time, however often lines repeat.
+    """
+    follow, link, length, last = [{}], [-1], [0], 0
+    for line in a:
+        new, state = len(follow), last
+        follow.append({}), link.append(0), length.append(length[last] + 1)
+        while state >= 0 and line not in follow[state]:
+            follow[state][line], state = new, link[state]
+        if state >= 0:
+            link[new] = old = follow[state][line]
+            if length[old] != length[state] + 1:
+                copy = len(follow)
+                follow.append(dict(follow[old])), link.append(link[old]), length.append(length[state] + 1)
+                link[old] = link[new] = copy
+                while state >= 0 and follow[state].get(line) == old:
+                    follow[state][line], state = copy, link[state]
+        last = new
+    state, n, found = 0, 0, []
+    for line in b:
+        while state and line not in follow[state]:
+            state = link[state]
+            n = length[state]
+        if line in follow[state]:
+            state, n = follow[state][line], n + 1
+        found.append(n)
+    return found
+
+
 def repeated_lines(earlier: list[int], later: list[int], words: list[int], min_words: int = MIN_WORDS) -> list[int]:
-    """Numbers of the later document's lines that lie in long enough common runs."""
+    """Numbers of the later document's lines that lie in long enough common runs.
+
+    The alignment finds what both documents have in the same order.  If it leaves
+    shared lines, moved and repeated passages are looked for too.
+    """
     joined: list[list[int]] = []
     for i, j, length in aligned_runs(earlier, later):
         if joined and joined[-1][0] + joined[-1][2] == i and joined[-1][1] + joined[-1][2] == j:
             joined[-1][2] += length
         else:
             joined.append([i, j, length])
-    return [n for _, j, length in joined if sum(words[j:j + length]) >= min_words for n in range(j, j + length)]
+    found = {n for _, j, length in joined if sum(words[j:j + length]) >= min_words for n in range(j, j + length)}
+    known = set(earlier)
+    if any(line in known and n not in found for n, line in enumerate(later)):
+        upto = [0, *accumulate(words)]
+        covered = len(later)
+        for end, length in reversed(list(enumerate(longest_runs(earlier, later), 1))):
+            if upto[end] - upto[end - length] >= min_words:
+                found.update(range(end - length, min(end, covered)))
+                covered = min(covered, end - length)
+    return sorted(found)
 
 
 def _lines(text: Column) -> Column:

@@ -24,6 +24,19 @@ def test_aligned_runs_are_common_and_in_order():
     assert line_dedup.aligned_runs([1, 2, 3, 9], [7, 2, 3, 8]) == [(1, 1, 2)]
 
 
+def test_moved_and_repeated_passages_are_found():
+    p, q = [1, 2], [3, 4]
+    assert line_dedup.repeated_lines([*p, 9, *q], [8, *q, 7, *p, 6], [15] * 7) == [1, 2, 4, 5]
+    assert line_dedup.repeated_lines([5, *p], [8, *p, 7, *p, 6], [15] * 7) == [1, 2, 4, 5]
+    rng = random.Random(3)
+    for _ in range(500):
+        a, b = ([rng.randrange(4) for _ in range(rng.randrange(12))] for _ in range(2))
+        words = [line * 5 for line in b]
+        runs = [range(j, k) for j in range(len(b)) for k in range(j + 1, len(b) + 1)
+                if sum(words[j:k]) >= 30 and any(a[i:i + k - j] == b[j:k] for i in range(len(a)))]
+        assert line_dedup.repeated_lines(a, b, words) == sorted({n for run in runs for n in run})
+
+
 def test_passages_go_from_later_documents(spark):
     passage = "\n".join(" ".join(f"p{i}{j}" for j in range(18)) for i in range(3))
     docs = [(1, f"one\n{passage}\nend"), (2, f"two\nshort line\n{passage}"), (3, "short line\nthree"), (4, passage), (5, None), (6, ""),
