@@ -1,12 +1,13 @@
 """Delete passages that a document shares with an earlier one, line by line.
 
-Every line is hashed, and each document is paired with the first document that
-holds one of its lines, so a line in many documents gives one pair for each of
-them.  Pairs whose shared lines have few words are dropped: short common lines
-do not make a passage.  The lines of each remaining pair are aligned with a
+Every line is hashed, and so is every shortest run of neighbouring lines that
+reaches ``MIN_WORDS`` words.  Each document is paired with the first document that
+holds one of its runs, so a run in many documents gives one pair for each of them,
+and every line of a repeated passage lies in a run that some partner holds.
+Short common lines make no pairs.  The lines of each pair are aligned with a
 patience diff, passages that were moved or repeated are looked for in what is
 left, and common runs of ``MIN_WORDS`` words or more are deleted from the later
-document.  The first document to hold a line always keeps it.
+document.  The first document to hold a passage always keeps it.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.staging import document_key, documents, same_document, small_side, staged, word_count
+from marquee.llm.words import sequence_hashes
 from marquee.session import ship_package
 
 # Shortest run of shared lines that counts as a repeated passage.
@@ -128,6 +133,25 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def shortest_runs(lines: np.ndarray, words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``min_words`` words that begin or end at each line, as ``(document, hash)``.
+
+    The i-th document has the lines from ``bounds[i]`` up to ``bounds[i + 1]``.
+    A line of a longer passage lies in a run that begins there, in one that ends
+    there, or in the one at the start of the passage.
+    """
+    upto = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    at = np.flatnonzero(words)
+    document = np.searchsorted(bounds, at, "right") - 1
+    stop = np.searchsorted(upto, upto[at] + min_words)
+    start = np.searchsorted(upto, upto[at + 1] - min_words, "right") - 1
+    ahead, back = stop <= bounds[document + 1], start >= bounds[document]
+    begin, end = np.concatenate([at[ahead], start[back]]), np.concatenate([stop[ahead], at[back] + 1])
+    found = np.unique(np.stack([np.concatenate([document[ahead], document[back]]).astype(np.int64),
+                                sequence_hashes(lines.astype(np.uint64), begin, end).view(np.int64)]), axis=1)
+    return found[0], found[1]
+
+
 def passages_to_delete(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Key and ``deleted`` line numbers of documents that repeat an earlier one.
 
@@ -138,10 +162,18 @@ def passages_to_delete(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         F.xxhash64(F.trim(line)).alias("line"), word_count(line).cast("int").alias("words")))
     hashed = staged(docs.select(*document_key(), lines.alias("lines")).where("lines IS NOT NULL").dropDuplicates(
         ["doc_id", "text_key"]).select(order.alias("doc"), "lines"), "line-hashes")
-    each = hashed.select("doc", F.inline("lines")).where("words > 0")
-    first = each.groupBy("line").agg(F.min("doc").alias("earlier"), F.max("doc").alias("latest")).where("earlier <> latest")
-    shared = each.join(first.select("line", "earlier"), "line").where("doc <> earlier")
-    pairs = shared.groupBy("doc", "earlier").agg(F.sum("words").alias("words")).where(F.col("words") >= min_words)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("lines")
+            inside, sizes = lists.flatten(), pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+            document, run = shortest_runs(inside.field("line").to_numpy(zero_copy_only=False), inside.field("words").to_numpy(zero_copy_only=False),
+                                          np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), min_words)
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(document)), pa.array(run)], ["doc", "run"])
+
+    each = hashed.mapInArrow(runs, f"doc {hashed.schema['doc'].dataType.simpleString()}, run long")
+    first = each.groupBy("run").agg(F.min("doc").alias("earlier"), F.max("doc").alias("latest")).where("earlier <> latest")
+    pairs = each.join(first.select("run", "earlier"), "run").where("doc <> earlier").select("doc", "earlier").distinct()
     both = pairs.select("doc", "earlier").join(hashed, "doc").select("doc", "earlier", "lines").join(
         hashed.select(F.col("doc").alias("earlier"), F.col("lines.line").alias("before")), "earlier")
 

@@ -50,6 +50,14 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def sequence_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches ``values[begin:end]``; equal stretches have equal ones wherever they stand."""
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return scramble((sums[end] - sums[begin]) * inverse[begin])
+
+
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and UTF-8 bytes of a string array; a null reads as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")

@@ -49,6 +49,14 @@ def test_passages_go_from_later_documents(spark):
     assert line_dedup.delete_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_a_passage_goes_though_its_lines_first_stood_apart(spark):
+    lines = [" ".join(f"w{i}{j}" for j in range(18)) for i in range(3)]
+    passage = "\n".join(lines)
+    docs = [(1, lines[0]), (2, lines[1]), (3, passage), (4, f"{passage}\nown"), (5, f"{lines[0]}\nother")]
+    kept = line_dedup.delete_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [*docs[:3], (4, "own"), docs[4]]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_no_long_line_is_lost_or_left_twice(spark, folder):
     before = spark.read.parquet(f"{DATA}/{folder}/documents.parquet").select("doc_id", "text").collect()
