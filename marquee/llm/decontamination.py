@@ -7,8 +7,8 @@ their place in the item, so the words of a copied passage meet in one list;
 lists in which only one of a window's rare words turns up are dropped, and the
 stored surroundings of the others tell exactly how far the passage reaches.
 
-The same index answers proximity searches: an item's rarest words within a few
-words of each other, in any order.
+The same index answers proximity searches: the rarest words of one stretch of an
+item within a few words of each other, in any order.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from marquee.llm.staging import ascii_lower, document_key, documents, same_docum
 WINDOW = 10
 # Rare words that each window is searched by; all of them must be found in place.
 ANCHORS = 2
-# A proximity match has the NEAR_WORDS rarest words of an item within NEAR_SPAN words.
+# A proximity match has NEAR_WORDS rare words within NEAR_SPAN words, as they are in the item.
 NEAR_WORDS = 3
 NEAR_SPAN = 30
 
@@ -99,12 +99,26 @@ def phrase_matches(index: DataFrame, anchors: DataFrame, items: DataFrame) -> Da
     return aligned.select("doc_id", "text_key", "item_id", spans.alias("spans")).where(F.size("spans") > 0)
 
 
+def near_words(anchors: DataFrame) -> DataFrame:
+    """The rarest searched words that an item has within ``NEAR_SPAN`` words: ``item_no, wanted, term``.
+
+    They stand as close in the item as a match asks for, so every copy of it matches.
+    """
+    placed = anchors.groupBy("item_no").agg(F.array_sort(F.collect_set(F.struct("item_pos", "frequency", "term"))).alias("places"))
+
+    def rarest(first: Column, i: Column) -> Column:
+        near = F.filter(F.slice("places", i + 1, F.lit(NEAR_SPAN)), lambda p: p["item_pos"] < first["item_pos"] + NEAR_SPAN)
+        terms = F.array_distinct(F.transform(near, lambda p: F.struct(p["frequency"].alias("frequency"), p["term"].alias("term"))))
+        found = F.slice(F.array_sort(terms), 1, NEAR_WORDS)
+        return F.struct((-F.size(found)).alias("most_first"), found.alias("found"))
+
+    chosen = placed.select("item_no", F.array_min(F.transform("places", rarest))["found"].alias("found"))
+    return staged(chosen.select("item_no", F.size("found").alias("wanted"), F.explode("found.term").alias("term")), "benchmark-rarest")
+
+
 def proximity_matches(index: DataFrame, anchors: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents with an item's rarest words close together: key and ``item_id``, once each."""
-    rarest = anchors.groupBy("item_no").agg(F.slice(F.array_sort(F.collect_set(
-        F.struct("frequency", "term"))), 1, NEAR_WORDS).alias("rarest"))
-    wanted = staged(rarest.select("item_no", F.size("rarest").alias("wanted"), F.explode("rarest.term").alias("term")),
-                    "benchmark-rarest")
+    """Documents with an item's :func:`near_words` close together: key and ``item_id``, once each."""
+    wanted = near_words(anchors)
     # Stretches of twice the span, half overlapping: any match lies inside one of them.
     block = F.floor(F.col("pos") / NEAR_SPAN)
     near = index.select("doc_id", "text_key", "term", "pos").join(small_side(wanted), "term")
@@ -130,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents with benchmark passages: key, ``n_hit`` words, ``item_ids``, ``near_ids``.
 
     ``item_ids`` have a window in the document word for word; ``near_ids`` also
-    hold items whose rarest words only stand close together.  Items shorter
+    hold items of which only some rare words stand close together.  Items shorter
     than a window are searched whole, items without words never match.
     """
     items = benchmark_items(benchmark)

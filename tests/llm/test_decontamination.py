@@ -71,6 +71,14 @@ def test_odd_items_and_documents(spark):
     assert sorted(r.doc_id for r in clean.collect()) == sorted(d for (d, t), h in n_hit.items() if not h)
 
 
+def test_a_copy_is_near_its_item_however_far_apart_the_rarest_words_are(spark):
+    item = [f"w{i}" for i in range(100)]
+    common = [w for w in item if w not in ("w0", "w50", "w99")]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(common[::-1][::7])), (3, " ".join(common[::2])), (4, " ".join(common[1::2]))], "doc_id long, text string")
+    leaks = dec.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert 1 in {r.doc_id for r in leaks if 7 in r.near_ids}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
