@@ -58,3 +58,16 @@ def document_key() -> list[Column]:
 def same_document(left: str, right: str) -> Column:
     """Join condition on :func:`document_key` between two aliased frames."""
     return (F.col(f"{left}.text_key") == F.col(f"{right}.text_key")) & F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id"))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: str, copies: int = 16) -> DataFrame:
+    """Left-join a stored table with one narrow row per ``key``, without gathering the rows of a frequent key.
+
+    A large table is repeated ``copies`` times, and the rows of each key are
+    dealt over those copies by the column ``spread``.
+    """
+    if table.count() <= 500_000:
+        return rows.join(F.broadcast(table), key, "left")
+    dealt = rows.withColumn("copy", F.pmod(F.xxhash64(spread), F.lit(copies)).cast("int"))
+    repeated = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
+    return dealt.join(repeated, [key, "copy"], "left").drop("copy")
