@@ -81,3 +81,14 @@ def test_tokens_are_counted_across_blocks(spark, scratch, block):
         expected += [(name, i, n, name != "c.bin" or i < 1) for i, n in enumerate(sizes)]
     got = token_counts.count_tokens(spark, scratch, 0, block_tokens=block).collect()
     assert sorted((r.path.rpartition("/")[2], r.document, r.n_tokens, r.ended) for r in got) == sorted(expected)
+
+
+def test_written_token_files_count_like_plain_tokenizing(spark, scratch):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = ["", None, "two words", "Line one.\nLine two.", "é\U0001f600" * 50, "two words"]
+    docs = spark.createDataFrame([(i * 3, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, file string").repartition(3)
+    written = token_counts.write_token_files(docs, f"{scratch}/tokens", vocabulary, 50256)
+    counts = token_counts.count_tokens(spark, f"{scratch}/tokens", 50256, block_tokens=7)
+    joined = counts.withColumn("file", F.element_at(F.split("path", "/"), -1)).join(written, ["file", "document"])
+    encode = token_counts._encoding(vocabulary).encode_ordinary
+    assert {r.doc_id: r.n_tokens for r in joined.collect()} == {i * 3: len(encode(t or "")) for i, t in enumerate(texts)}
