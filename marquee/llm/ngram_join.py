@@ -34,8 +34,10 @@ from marquee.session import ship_package
 
 WIDTH = 5
 PERCENT = 75
-# N-grams that a task packs at once, and that a fragment holds on average.
-BLOCK = 4_000_000
+# N-grams that a task packs at once.
+BLOCK = 500_000
+# N-grams that a fragment holds on average.
+FRAGMENT = 2_000_000
 # Fragments in which overlaps of candidate pairs are counted: 2**3.
 PART_BITS = 3
 # 64-bit words in the bitmap of a set.
@@ -72,7 +74,7 @@ _PACKED = "block long, fragment int, owners binary, ngrams binary, nodes binary,
 
 
 def packed_ngrams(docs: DataFrame, fragments: int, width: int = WIDTH) -> DataFrame:
-    """Sets of many documents at a time, cut by fragment; one row per block and fragment."""
+    """Sets of many documents at a time, cut by fragment; one row per block and fragment that it has n-grams in."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, number = [], 0, 0
@@ -92,6 +94,8 @@ def packed_ngrams(docs: DataFrame, fragments: int, width: int = WIDTH) -> DataFr
             for f in range(fragments):
                 a, b = cuts[f], cuts[f + 1]
                 own = f == block % fragments
+                if a == b and not own:
+                    continue
                 rows.append({"block": block, "fragment": f, "owners": owners[a:b].tobytes(), "ngrams": ngrams[a:b].tobytes(),
                              "nodes": nodes.tobytes() if own else None, "sizes": sizes.tobytes() if own else None})
             return pa.RecordBatch.from_pylist(rows, _packed_schema())
@@ -174,7 +178,7 @@ def candidate_sets(docs: DataFrame, total: int, width: int = WIDTH, percent: int
 
     ``shared`` has the n-grams that other sets have too, in global order, rarest first.
     """
-    packed = packed_ngrams(docs, total // BLOCK + 1, width)
+    packed = packed_ngrams(docs, total // FRAGMENT + 1, width)
     counted = packed.groupBy("fragment").applyInArrow(
         _keep_shared, "block long, owners binary, ngrams binary, counts binary, nodes binary, sizes binary")
     sets = counted.groupBy("block").applyInArrow(_regroup(percent), "node long, n long, central double, shared array<long>, sketch array<long>")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once; bounds the working arrays, but for one longer text.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 256 << 10
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -28,16 +28,21 @@ _powers: list[np.ndarray] = []
 
 
 def _power_tables(size: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least ``size`` each."""
-    if not _powers or len(_powers[0]) < size:
-        size = max(size, CHUNK_BYTES)
-        tables = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            table = np.full(size, base, dtype=np.uint64)
-            table[0] = 1
-            tables.append(np.cumprod(table, dtype=np.uint64))
+    """Powers of the base and of its inverse modulo 2**64, at least ``size`` each.
+
+    Workers live on between tasks, so only tables of the usual size are kept.
+    """
+    if _powers and len(_powers[0]) >= size:
+        return _powers
+    length = max(size, CHUNK_BYTES + 1)
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        table = np.full(length, base, dtype=np.uint64)
+        table[0] = 1
+        tables.append(np.cumprod(table, dtype=np.uint64))
+    if length == CHUNK_BYTES + 1:
         _powers[:] = tables
-    return _powers
+    return tables
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
