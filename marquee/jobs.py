@@ -17,7 +17,7 @@ from marquee.plans import approx as apx
 from marquee.plans import audits as aud
 from marquee.plans import contrarian as con
 from marquee.plans import delivery as dlv
-from marquee.plans import models
+from marquee.plans import leniency, models, versions
 from marquee.plans import similarity as sim
 from marquee.session import run_folder
 from marquee.sources import rating_files as rf
@@ -263,6 +263,11 @@ def movie_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.movie_monthly_trend(_current(spark, data_dir), titles(spark, data_dir))
 
 
+def leniency_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-supported movies scored apart from how generous their raters are."""
+    return leniency.leniency_adjusted_scores(_current(spark, data_dir), titles(spark, data_dir))
+
+
 # -- audits ------------------------------------------------------------------------
 
 
@@ -271,6 +276,13 @@ def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.dedupe_ratings(ratings(spark, data_dir))
 
 
+def rating_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each rating with the time in which it was current, stored as a table."""
+    path = run_folder(spark, "rating-versions")
+    versions.write_rating_versions(ratings(spark, data_dir), path)
+    return spark.read.parquet(path).select(*versions.VERSION_COLUMNS)
+
+
 def duplicate_rating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs rated more than once: repeats versus re-ratings."""
     return aud.duplicate_rating_audit(ratings(spark, data_dir))
