@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import graph
 from marquee.operators.current import current_ratings
+from marquee.operators.upsert import read_bucketed
 from marquee.plans import activity as act
 from marquee.plans import approx as apx
 from marquee.plans import audits as aud
 from marquee.plans import contrarian as con
 from marquee.plans import delivery as dlv
-from marquee.plans import leniency, models, versions
+from marquee.plans import leniency, models, refresh, versions
 from marquee.plans import similarity as sim
 from marquee.session import run_folder
+from marquee.sources import consolidated_text as ct
 from marquee.sources import rating_files as rf
 from marquee.sources import titles as tl
 from marquee.sources import writers as wr
+from marquee.sources.rating_table import create_rating_table, read_rating_table
 from marquee.sources.tables import ratings, read_table, titles
 
 
@@ -153,6 +156,13 @@ def consolidate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.consolidated_ratings(read_table(spark, data_dir, "rating_lines"))
 
 
+def load_consolidated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings loaded from the consolidated text of the rating files, with rejected lines set aside."""
+    run = run_folder(spark, "consolidated-text")
+    ct.write_consolidated_text(read_table(spark, data_dir, "rating_lines"), f"{run}/text")
+    return ct.load_consolidated_text(spark, f"{run}/text", f"{run}/ratings", f"{run}/rejects")
+
+
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected rating line with its reason."""
     return rf.rejected_lines(read_table(spark, data_dir, "rating_lines"))
@@ -322,17 +332,28 @@ def release_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History and parsed delivery merged to one current rating per pair."""
-    return dlv.merge_rating_delivery(
-        ratings(spark, data_dir),
-        read_table(spark, data_dir, "rating_lines"),
-        read_table(spark, data_dir, "delivery_files"),
-    )
+    """The stored rating table after the delivery was merged into it in place."""
+    table = run_folder(spark, "rating-table")
+    create_rating_table(ratings(spark, data_dir), table)
+    dlv.apply_rating_delivery(spark, table, read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "delivery_files"))
+    return read_rating_table(spark, table)
 
 
 def merge_title_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with the parsed re-delivery applied."""
-    return dlv.merge_title_delivery(titles(spark, data_dir), read_table(spark, data_dir, "title_lines"))
+    """The stored catalogue after the parsed re-delivery was merged into it in place."""
+    table = run_folder(spark, "title-table")
+    dlv.create_title_table(titles(spark, data_dir), table)
+    dlv.apply_title_delivery(spark, table, read_table(spark, data_dir, "title_lines"))
+    return read_bucketed(spark, table)
+
+
+def contrarian_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a delivery of ratings and titles changes in the contrarian report."""
+    run = run_folder(spark, "report-refresh")
+    create_rating_table(ratings(spark, data_dir), f"{run}/ratings")
+    dlv.create_title_table(titles(spark, data_dir), f"{run}/titles")
+    given = (read_table(spark, data_dir, name) for name in ("rating_lines", "delivery_files", "title_lines"))
+    return refresh.refresh_contrarian_report(spark, f"{run}/ratings", f"{run}/titles", *given, f"{run}/out")
 
 
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,8 @@ def upsert(
     if not touched:
         return []
     existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    if not existing.where(F.col(BUCKET) != bucket_of(key_cols, n_buckets)).isEmpty():
+        raise ValueError(f"the table at {path} was not written with {n_buckets} buckets of {', '.join(key_cols)}")
     pool = existing.withColumn("is_update", F.lit(False)).unionByName(
         staged_updates.withColumn("is_update", F.lit(True))
     )

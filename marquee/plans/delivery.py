@@ -1,8 +1,8 @@
 """Deliveries: merging parsed rating files and catalogue re-deliveries into the tables.
 
 The merge rules are plans over DataFrames; :func:`apply_rating_delivery` and
-:func:`apply_title_delivery` write them into bucket-partitioned tables in
-place (see :mod:`marquee.operators.upsert`).
+:func:`apply_title_delivery` apply them to stored tables in place (see
+:mod:`marquee.sources.rating_table` and :mod:`marquee.operators.upsert`).
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.current import RATING_COLUMNS, current_ratings
-from marquee.operators.upsert import upsert
+from marquee.operators.upsert import upsert, write_bucketed
 from marquee.plans import contrarian as con
 from marquee.sources import rating_files as rf
 from marquee.sources import titles as tl
 from marquee.sources import writers
+from marquee.sources.rating_table import merge_into_rating_table
 
-RATING_BUCKETS = 64
 TITLE_BUCKETS = 8
 
 
@@ -87,19 +87,14 @@ def contrarian_report_from_files(
     return con.contrarian_report(parsed, catalogue, min_ratings, n_movies, n_users)
 
 
-def apply_rating_delivery(
-    spark: SparkSession, history_path: str, lines: DataFrame, files: DataFrame, n_buckets: int = RATING_BUCKETS
-) -> list[int]:
-    """Upsert a delivery into a bucketed rating history table in place."""
-    delivered = rf.delivery_ratings(lines, files).select(*RATING_COLUMNS)
-    return upsert(
-        spark,
-        history_path,
-        delivered,
-        ["user_id", "movie_id"],
-        lambda pool: current_ratings(pool.drop("is_update")),
-        n_buckets,
-    )
+def apply_rating_delivery(spark: SparkSession, table_path: str, lines: DataFrame, files: DataFrame) -> list[int]:
+    """Merge a delivery into the stored rating table in place; return the movies whose files were rewritten."""
+    return merge_into_rating_table(spark, table_path, rf.delivery_ratings(lines, files))
+
+
+def create_title_table(titles: DataFrame, path: str, n_buckets: int = TITLE_BUCKETS) -> None:
+    """Store a catalogue in a new table that deliveries can update."""
+    write_bucketed(con.catalogue(titles), path, ["movie_id"], n_buckets)
 
 
 def apply_title_delivery(

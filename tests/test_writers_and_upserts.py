@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.current import current_ratings
-from marquee.operators.upsert import BUCKET, read_bucketed, write_bucketed
+from marquee.operators.upsert import read_bucketed, write_bucketed
 from marquee.plans import delivery
 from marquee.sources import rating_files as rf
-from marquee.sources import writers
+from marquee.sources import rating_table, writers
 
 
 def test_report_csv_format(spark, scratch):
@@ -64,41 +64,47 @@ def test_export_round_trip(spark, scratch):
     assert sorted(back.collect()) == sorted(want.collect())
 
 
-def _part_files(path):
-    return {
-        os.path.relpath(p, path): os.path.getmtime(p)
-        for p in glob.glob(os.path.join(path, f"{BUCKET}=*", "*.parquet"))
-    }
+def _table_files(path):
+    return {os.path.relpath(p, path): os.stat(p).st_mtime_ns for p in glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True)}
 
 
-def test_rating_delivery_upsert_in_place(spark, scratch):
+@pytest.mark.parametrize("part_rows", [20, 10_000])
+def test_rating_delivery_changes_its_movies_files_only(spark, scratch, part_rows):
     history = spark.createDataFrame(
         [
             (1, 10, 3, dt.date(2005, 1, 1), dt.datetime(2005, 1, 2)),
             (2, 10, 4, dt.date(2005, 1, 1), dt.datetime(2005, 1, 2)),
             (3, 11, 5, dt.date(2005, 1, 1), dt.datetime(2005, 1, 2)),
         ]
-        + [(u, 99, 3, dt.date(2004, 1, 1), dt.datetime(2004, 1, 2)) for u in range(100, 160)],
+        + [(u, 99, 3, dt.date(2004, 1, 1), dt.datetime(2004, 1, 2)) for u in range(100, 260)],
         schemas.MOVIE_RATINGS,
     )
     path = os.path.join(scratch, "history")
-    write_bucketed(history, path, ["user_id", "movie_id"], 16)
-    before = _part_files(path)
+    rating_table.create_rating_table(history, path, part_rows)
+    before = _table_files(path)
+    assert len(before) == (10 if part_rows == 20 else 3)
+    texts = {10: ["10:", "1,1,2005-03-01", "7,2,2005-03-02"], 99: ["99:", "100,5,2005-03-01"], 12: ["12:", "1,5,2005-03-01"]}
     lines = spark.createDataFrame(
-        [("d/mv_0000010.txt", 1, "10:"), ("d/mv_0000010.txt", 2, "1,1,2005-03-01"),
-         ("d/mv_0000010.txt", 3, "7,2,2005-03-02")],
-        schemas.RATING_LINES,
-    )
-    files = spark.createDataFrame([("d/mv_0000010.txt", 40, dt.datetime(2006, 1, 2))], schemas.DELIVERY_FILES)
-    touched = delivery.apply_rating_delivery(spark, path, lines, files, n_buckets=16)
-    after = _part_files(path)
-    untouched = [k for k in before if not any(k.startswith(f"{BUCKET}={b}/") for b in touched)]
-    assert untouched and all(after.get(k) == before[k] for k in untouched)
+        [(f"d/mv_{m}.txt", i, text) for m, rows in texts.items() for i, text in enumerate(rows, start=1)], schemas.RATING_LINES)
+    files = spark.createDataFrame([(f"d/mv_{m}.txt", 40, dt.datetime(2006, 1, 2)) for m in texts], schemas.DELIVERY_FILES)
+    assert delivery.apply_rating_delivery(spark, path, lines, files) == [10, 12, 99]
+    after = _table_files(path)
+    kept = {name for name in before if after.get(name) == before[name]}
+    assert {name.split("/")[0] for name in kept} == ({"movie_id=11", "movie_id=99"} if part_rows == 20 else {"movie_id=11"})
+    assert len(before) - len(kept) == 2 and len(after) == len(before) + 1
     expected = current_ratings(history.unionByName(delivery.rf.delivery_ratings(lines, files)))
-    table = read_bucketed(spark, path)
-    assert sorted(table.collect()) == sorted(expected.collect())
-    delivery.apply_rating_delivery(spark, path, lines, files, n_buckets=16)
-    assert sorted(read_bucketed(spark, path).collect()) == sorted(expected.collect())
+    assert sorted(rating_table.read_rating_table(spark, path).collect()) == sorted(expected.collect())
+    delivery.apply_rating_delivery(spark, path, lines, files)
+    assert sorted(rating_table.read_rating_table(spark, path).collect()) == sorted(expected.collect())
+    assert delivery.apply_rating_delivery(spark, path, lines.where("line_no = 1"), files) == []
+
+
+def test_upsert_refuses_another_bucket_count(spark, scratch):
+    path = os.path.join(scratch, "titles")
+    write_bucketed(spark.createDataFrame([(i, 2000, "x") for i in range(40)], schemas.MOVIE_TITLES), path, ["movie_id"], 4)
+    lines = spark.createDataFrame([(i, f"{i},2001,y") for i in range(1, 40)], schemas.TITLE_LINES)
+    with pytest.raises(ValueError, match="buckets"):
+        delivery.apply_title_delivery(spark, path, lines, n_buckets=5)
 
 
 def test_title_delivery_upsert(spark, scratch):
