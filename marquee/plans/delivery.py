@@ -87,8 +87,8 @@ def contrarian_report_from_files(
     return con.contrarian_report(parsed, catalogue, min_ratings, n_movies, n_users)
 
 
-def apply_rating_delivery(spark: SparkSession, table_path: str, lines: DataFrame, files: DataFrame) -> list[int]:
-    """Merge a delivery into the stored rating table in place; return the movies whose files were rewritten."""
+def apply_rating_delivery(spark: SparkSession, table_path: str, lines: DataFrame, files: DataFrame) -> list[str]:
+    """Merge a delivery into the stored rating table in place; return the shelves that were rewritten."""
     return merge_into_rating_table(spark, table_path, rf.delivery_ratings(lines, files))
 
 

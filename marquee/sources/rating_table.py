@@ -1,72 +1,90 @@
 """The stored table of current ratings, laid out by movie.
 
-Every movie is a partition of its own, and a movie with very many ratings is
-split further by user, so that no file outgrows one task.  A delivery for some
-movies therefore reads and rewrites those movies' files alone, and of a large
-movie only the parts that its new ratings fall into.  Each partition's path
-tells how many parts its movie has, so old and new rows always agree on them.
+Ratings lie on shelves of about equal size, each a partition with one file.  A
+movie with many ratings has shelves of its own, split by user; smaller movies
+share shelves, a movie always staying on one.  A delivery reads and rewrites
+only the shelves that its ratings belong on, so a large movie's delivery leaves
+all other movies alone, and a few new ratings of it most of its own shelves too.
+
+The names of the shelves say how ratings are dealt, so old and new rows always
+agree on their place.  Movies keep their place as they grow; create the table
+anew from its own ratings when shared shelves have become too large.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.current import RATING_COLUMNS, current_ratings
 from marquee.session import run_folder
 
-# Ratings of one movie that are kept in one file.
-PART_ROWS = 20_000_000
-LAYOUT = ["movie_id", "parts", "part"]
+# Ratings that a shelf is meant to hold: some 100 MB.
+SHELF_ROWS = 10_000_000
+SHELF = "shelf"
+
+
+@dataclass
+class Layout:
+    """How ratings are dealt: the number of shared shelves, and of each large movie's own."""
 
+    shared: int
+    own: dict[int, int]
 
-def _parts_needed(ratings: DataFrame, part_rows: int) -> DataFrame:
-    """One row per movie: movie_id and the parts that its ratings fill."""
-    return ratings.groupBy("movie_id").agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("parts"))
+    def place(self, ratings: DataFrame) -> DataFrame:
+        """Add each rating's shelf.  Large movies are few: each fills a shelf at least."""
+        large = ratings.sparkSession.createDataFrame(list(self.own.items()), "movie_id int, shelves int")
+        joined = ratings.join(F.broadcast(large), "movie_id", "left")
+        own = F.format_string("movie_%d_%d_%d", "movie_id", "shelves", F.pmod(F.xxhash64("user_id"), F.coalesce("shelves", F.lit(1))))
+        shared = F.format_string("shared_%d_%d", F.lit(self.shared), F.pmod(F.xxhash64("movie_id"), F.lit(self.shared)))
+        return joined.select(*RATING_COLUMNS, F.when(F.col("shelves").isNotNull(), own).otherwise(shared).alias(SHELF))
 
 
-def _placed(ratings: DataFrame, parts: DataFrame) -> DataFrame:
-    """Ratings with their place in the layout; ``parts`` has one small row per movie."""
-    return ratings.join(F.broadcast(parts), "movie_id").withColumn("part", F.pmod(F.xxhash64("user_id"), "parts").cast("int"))
+def _stored_layout(spark: SparkSession, path: str) -> Layout:
+    """The layout of a table, from the names of its shelves."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    names = [s.getPath().getName().removeprefix(f"{SHELF}=").split("_") for s in found if s.isDirectory()]
+    shared = {int(n[1]) for n in names if n[0] == "shared"}
+    if len(shared) > 1:
+        raise ValueError(f"the table at {path} mixes layouts of {sorted(shared)} shared shelves")
+    return Layout(shared.pop() if shared else 1, {int(n[1]): int(n[2]) for n in names if n[0] == "movie"})
 
 
 def _write(placed: DataFrame, path: str) -> None:
-    """Write each part as one file, replacing the partitions it belongs to and no others."""
-    spread = placed.select(*RATING_COLUMNS, "parts", "part").repartition("movie_id", "part")
-    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LAYOUT).parquet(path)
+    """Write one file per shelf, replacing these shelves and no others."""
+    placed.repartition(SHELF).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SHELF).parquet(path)
 
 
-def create_rating_table(ratings: DataFrame, path: str, part_rows: int = PART_ROWS) -> None:
+def create_rating_table(ratings: DataFrame, path: str, shelf_rows: int = SHELF_ROWS) -> None:
     """Store the current ratings of a history in a new table at ``path``."""
-    current = current_ratings(ratings)
-    _write(_placed(current, _parts_needed(ratings, part_rows)), path)
+    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    small = counts.agg(F.sum(F.when(F.col("n") < shelf_rows, F.col("n")))).first()[0] or 0
+    large = counts.where(F.col("n") >= shelf_rows).select("movie_id", F.ceil(F.col("n") / shelf_rows)).collect()
+    layout = Layout(-(-small // shelf_rows) or 1, {movie: int(shelves) for movie, shelves in large})
+    _write(layout.place(current_ratings(ratings)), path)
 
 
 def read_rating_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RATING_COLUMNS)
 
 
-def merge_into_rating_table(spark: SparkSession, path: str, ratings: DataFrame, part_rows: int = PART_ROWS) -> list[int]:
-    """Merge new ratings into the table in place; return the movies whose files were rewritten.
+def merge_into_rating_table(spark: SparkSession, path: str, ratings: DataFrame) -> list[str]:
+    """Merge new ratings into the table in place; return the shelves that were rewritten.
 
     Of each user and movie the current rating stays, so merging the same rows
-    again, or in another order, gives the same table.  The driver sees the ids
-    of the movies and parts touched, never a rating.
+    again, or in another order, gives the same table.  The driver sees the
+    names of shelves, never a rating.
     """
     arrived = run_folder(spark, "arrived-ratings")
-    ratings.select(*RATING_COLUMNS).where("user_id IS NOT NULL AND movie_id IS NOT NULL").write.parquet(arrived)
+    layout = _stored_layout(spark, path)
+    layout.place(ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL")).write.parquet(arrived)
     new = spark.read.parquet(arrived)
-    movies = sorted(r[0] for r in new.select("movie_id").distinct().collect())
-    if not movies:
-        return []
-    stored = spark.read.parquet(path).where(F.col("movie_id").isin(movies))
-    known = stored.select("movie_id", F.col("parts").alias("known")).distinct()
-    # A stored movie keeps its parts, whatever the delivery adds.
-    agreed = run_folder(spark, "movie-parts")
-    _parts_needed(new, part_rows).join(known, "movie_id", "left").select("movie_id", F.coalesce("known", "parts").alias("parts")).write.parquet(agreed)
-    parts = spark.read.parquet(agreed)
-    place = F.concat_ws(":", "movie_id", "part")
-    touched = [r[0] for r in _placed(new, parts).select(place).distinct().collect()]
-    pool = stored.where(place.isin(touched)).select(*RATING_COLUMNS).unionByName(new)
-    _write(_placed(current_ratings(pool), parts), path)
-    return movies
+    touched = sorted(r[0] for r in new.select(SHELF).distinct().collect())
+    if touched:
+        stored = spark.read.parquet(path).where(F.col(SHELF).isin(touched))
+        pool = stored.select(*RATING_COLUMNS).unionByName(new.select(*RATING_COLUMNS))
+        _write(layout.place(current_ratings(pool)), path)
+    return touched

@@ -68,30 +68,26 @@ def _table_files(path):
     return {os.path.relpath(p, path): os.stat(p).st_mtime_ns for p in glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True)}
 
 
-@pytest.mark.parametrize("part_rows", [20, 10_000])
-def test_rating_delivery_changes_its_movies_files_only(spark, scratch, part_rows):
-    history = spark.createDataFrame(
-        [
-            (1, 10, 3, dt.date(2005, 1, 1), dt.datetime(2005, 1, 2)),
-            (2, 10, 4, dt.date(2005, 1, 1), dt.datetime(2005, 1, 2)),
-            (3, 11, 5, dt.date(2005, 1, 1), dt.datetime(2005, 1, 2)),
-        ]
-        + [(u, 99, 3, dt.date(2004, 1, 1), dt.datetime(2004, 1, 2)) for u in range(100, 260)],
-        schemas.MOVIE_RATINGS,
-    )
+def test_rating_delivery_rewrites_its_own_shelves_only(spark, scratch):
+    day, load = dt.date(2004, 1, 1), dt.datetime(2004, 1, 2)
+    small = [(u, m, 3, day, load) for m in range(1, 31) for u in range(10)]
+    large = [(u, m, 4, day, load) for m in (98, 99) for u in range(100, 260)]
+    history = spark.createDataFrame(small + large, schemas.MOVIE_RATINGS)
     path = os.path.join(scratch, "history")
-    rating_table.create_rating_table(history, path, part_rows)
+    rating_table.create_rating_table(history, path, shelf_rows=40)
     before = _table_files(path)
-    assert len(before) == (10 if part_rows == 20 else 3)
-    texts = {10: ["10:", "1,1,2005-03-01", "7,2,2005-03-02"], 99: ["99:", "100,5,2005-03-01"], 12: ["12:", "1,5,2005-03-01"]}
+    shelf_of = {name: name.split("/")[0].removeprefix("shelf=") for name in before}
+    assert sum(s.startswith("movie_98_4_") for s in shelf_of.values()) == 4
+    assert 1 < sum(s.startswith("shared_8_") for s in shelf_of.values()) <= 8
+    texts = {10: ["10:", "1,1,2005-03-01", "777,2,2005-03-02"], 99: ["99:", "100,5,2005-03-01"]}
     lines = spark.createDataFrame(
         [(f"d/mv_{m}.txt", i, text) for m, rows in texts.items() for i, text in enumerate(rows, start=1)], schemas.RATING_LINES)
     files = spark.createDataFrame([(f"d/mv_{m}.txt", 40, dt.datetime(2006, 1, 2)) for m in texts], schemas.DELIVERY_FILES)
-    assert delivery.apply_rating_delivery(spark, path, lines, files) == [10, 12, 99]
+    touched = delivery.apply_rating_delivery(spark, path, lines, files)
+    assert [t.rsplit("_", 1)[0] for t in touched] == ["movie_99_4", "shared_8"]
     after = _table_files(path)
-    kept = {name for name in before if after.get(name) == before[name]}
-    assert {name.split("/")[0] for name in kept} == ({"movie_id=11", "movie_id=99"} if part_rows == 20 else {"movie_id=11"})
-    assert len(before) - len(kept) == 2 and len(after) == len(before) + 1
+    assert {shelf_of[name] for name in before if after.get(name) != before[name]} == set(touched)
+    assert len(after) == len(before)
     expected = current_ratings(history.unionByName(delivery.rf.delivery_ratings(lines, files)))
     assert sorted(rating_table.read_rating_table(spark, path).collect()) == sorted(expected.collect())
     delivery.apply_rating_delivery(spark, path, lines, files)
