@@ -15,12 +15,13 @@ from marquee.operators.current import current_ratings
 from marquee.operators.upsert import read_bucketed
 from marquee.plans import activity as act
 from marquee.plans import approx as apx
+from marquee.plans import audience
 from marquee.plans import audits as aud
 from marquee.plans import contrarian as con
 from marquee.plans import delivery as dlv
 from marquee.plans import leniency, models, refresh, versions
 from marquee.plans import similarity as sim
-from marquee.session import run_folder
+from marquee.session import run_folder, stored
 from marquee.sources import consolidated_text as ct
 from marquee.sources import rating_files as rf
 from marquee.sources import titles as tl
@@ -122,6 +123,17 @@ def contrarian_report_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contrarian_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each two contrarians, how often their favourites share a release year or a title word."""
+    return audience.contrarian_agreement(stored(_stages(spark, data_dir)["candidates"], "contrarian-favourites"))
+
+
+def contrarian_taste_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's average stars among contrarians against everyone else's."""
+    stages = _stages(spark, data_dir)
+    return audience.contrarian_taste_gap(stages["current"], titles(spark, data_dir), stages["contrarians"])
+
+
 def tied_average_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard movies that share an exact average, numbered within each group."""
     return con.tied_average_groups(con.leaderboard(_current(spark, data_dir), titles(spark, data_dir)))
@@ -238,6 +250,11 @@ def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.rating_value_distribution(_current(spark, data_dir))
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each joining month still rate in the months after."""
+    return audience.rater_retention(ratings(spark, data_dir))
+
+
 def monthly_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, active users and mean stars per calendar month."""
     return act.monthly_rating_volume(_current(spark, data_dir))
@@ -445,6 +462,11 @@ def top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.top_n_recommendations(_current(spark, data_dir), titles(spark, data_dir))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies that users later liked among earlier suggestions of the model and of plain popularity."""
+    return models.recommendation_backtest(_current(spark, data_dir), titles(spark, data_dir))
+
+
 # -- planning aids ---------------------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from marquee import jobs
-from marquee.plans import activity, approx, audits, contrarian, delivery, similarity
+from marquee.plans import activity, approx, audience, audits, contrarian, delivery, similarity
 from marquee.sources import rating_files, titles, writers
 from tests.conftest import data_root
 from tests.oracle import assert_matches
@@ -41,6 +41,7 @@ CASES = {
         "merge_rating_delivery", "merge_title_delivery", "catalogue_changes",
         "contrarian_report_from_files",
     ]},
+    **{n: audience for n in ["contrarian_agreement", "contrarian_taste_gap", "rater_retention"]},
     "approx_heavy_movies": approx,
     "movie_similarity": similarity,
     "user_neighbours": similarity,
