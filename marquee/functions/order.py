@@ -27,20 +27,11 @@ def contrarian_order(avg: str = "avg_rating") -> list[Column]:
     return [F.col(avg).asc(), F.col("user_id").asc()]
 
 
-def favourite_order() -> list[Column]:
-    """Among one user's top-starred movies: newer release, title, movie id."""
-    return [
-        F.col("release_year").desc_nulls_last(),
-        F.col("title").asc(),
-        F.col("movie_id").asc(),
-    ]
-
-
 def favourite_key(*carry: str) -> Column:
     """A struct whose minimum is a user's favourite candidate.
 
-    Ordering by the struct equals :func:`favourite_order`: known years before
-    unknown ones, newer years first, then title and movie id.  Taking ``min``
+    The struct orders a user's top-starred movies: known years before unknown
+    ones, newer years first, then title and movie id.  Taking ``min``
     of it in a ``groupBy`` picks the favourite with a partial aggregation on
     each executor instead of sorting all of a user's rows in one task.
     Columns named in ``carry`` ride along after the key.

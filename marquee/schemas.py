@@ -48,16 +48,6 @@ TITLE_LINES = T.StructType(
     ]
 )
 
-# Parsed ratings as the consolidation emits them.
-PARSED_RATINGS = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.IntegerType()),
-        T.StructField("rating", T.IntegerType()),
-        T.StructField("rating_date", T.DateType()),
-    ]
-)
-
 # The contrarian report.
 REPORT = T.StructType(
     [

@@ -7,19 +7,22 @@ only the shelves that its ratings belong on, so a large movie's delivery leaves
 all other movies alone, and a few new ratings of it most of its own shelves too.
 
 The names of the shelves say how ratings are dealt, so old and new rows always
-agree on their place.  Movies keep their place as they grow; create the table
-anew from its own ratings when shared shelves have become too large.
+agree on their place.  Movies keep their place as they grow.  A table that is fed
+without end is laid out anew whenever a shelf has become too large
+(:func:`merge_into_growing_table`).
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.current import RATING_COLUMNS, current_ratings
-from marquee.session import run_folder
+from marquee.schemas import MOVIE_RATINGS
+from marquee.session import run_folder, stored
 
 # Ratings that a shelf is meant to hold: some 100 MB.
 SHELF_ROWS = 10_000_000
@@ -42,11 +45,16 @@ class Layout:
         return joined.select(*RATING_COLUMNS, F.when(F.col("shelves").isNotNull(), own).otherwise(shared).alias(SHELF))
 
 
+def _folders(spark: SparkSession, path: str, holding: str = "") -> list[str]:
+    """Names of the folders in ``path`` that have an entry ``holding``; none if there is no such path."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/{holding}")
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(root) or []
+    return [(s.getPath().getParent() if holding else s.getPath()).getName() for s in found if holding or s.isDirectory()]
+
+
 def _stored_layout(spark: SparkSession, path: str) -> Layout:
     """The layout of a table, from the names of its shelves."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
-    names = [s.getPath().getName().removeprefix(f"{SHELF}=").split("_") for s in found if s.isDirectory()]
+    names = [name.removeprefix(f"{SHELF}=").split("_") for name in _folders(spark, path)]
     shared = {int(n[1]) for n in names if n[0] == "shared"}
     if len(shared) > 1:
         raise ValueError(f"the table at {path} mixes layouts of {sorted(shared)} shared shelves")
@@ -64,11 +72,11 @@ def create_rating_table(ratings: DataFrame, path: str, shelf_rows: int = SHELF_R
     small = counts.agg(F.sum(F.when(F.col("n") < shelf_rows, F.col("n")))).first()[0] or 0
     large = counts.where(F.col("n") >= shelf_rows).select("movie_id", F.ceil(F.col("n") / shelf_rows)).collect()
     layout = Layout(-(-small // shelf_rows) or 1, {movie: int(shelves) for movie, shelves in large})
-    _write(layout.place(current_ratings(ratings)), path)
+    layout.place(current_ratings(ratings)).repartition(SHELF).write.partitionBy(SHELF).parquet(path)
 
 
 def read_rating_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RATING_COLUMNS)
+    return spark.read.schema(MOVIE_RATINGS).parquet(path).select(*RATING_COLUMNS)
 
 
 def merge_into_rating_table(spark: SparkSession, path: str, ratings: DataFrame) -> list[str]:
@@ -84,7 +92,28 @@ def merge_into_rating_table(spark: SparkSession, path: str, ratings: DataFrame)
     new = spark.read.parquet(arrived)
     touched = sorted(r[0] for r in new.select(SHELF).distinct().collect())
     if touched:
-        stored = spark.read.parquet(path).where(F.col(SHELF).isin(touched))
-        pool = stored.select(*RATING_COLUMNS).unionByName(new.select(*RATING_COLUMNS))
+        held = spark.read.parquet(path).where(F.col(SHELF).isin(touched))
+        pool = held.select(*RATING_COLUMNS).unionByName(new.select(*RATING_COLUMNS))
         _write(layout.place(current_ratings(pool)), path)
     return touched
+
+
+def merge_into_growing_table(spark: SparkSession, root: str, ratings: DataFrame, shelf_rows: int = SHELF_ROWS) -> DataFrame:
+    """Merge new ratings into the table under ``root``, starting it if need be; return all current ratings.
+
+    When a shelf holds four times the rows it should, the ratings move to a new
+    table beside the old one, with as many shelves as they need by then.  A
+    table counts once it is complete, so a run that was cut off does no harm.
+    """
+    tables = sorted(_folders(spark, root, "_SUCCESS"))
+    new_table = f"{root}/{len(tables) + 1:06d}-{uuid.uuid4().hex}"
+    if not tables:
+        create_rating_table(stored(ratings.select(*RATING_COLUMNS), "first-ratings"), new_table, shelf_rows)
+        return read_rating_table(spark, new_table)
+    table = f"{root}/{tables[-1]}"
+    merge_into_rating_table(spark, table, ratings)
+    fullest = spark.read.schema(MOVIE_RATINGS).parquet(table).groupBy(SHELF).count().agg(F.max("count")).first()[0] if _folders(spark, table) else 0
+    if fullest > 4 * shelf_rows:
+        create_rating_table(read_rating_table(spark, table), new_table, shelf_rows)
+        table = new_table
+    return read_rating_table(spark, table)

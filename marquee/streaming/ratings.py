@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee import schemas
 from marquee.operators.current import RATING_COLUMNS
-from marquee.plans import contrarian as con
-from marquee.streaming.runner import overwrite_each_batch, read_batch_folders, start
+from marquee.streaming.runner import overwrite_each_batch, start
 
 
 def start_movie_stats(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = False) -> list[StreamingQuery]:
@@ -117,41 +115,3 @@ def start_late_windows(
         checkpoint,
         once,
     )
-
-
-def start_rating_archive(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Append every arriving rating, exactly once, to a durable archive folder."""
-    return start(
-        stream.select(*RATING_COLUMNS).writeStream.outputMode("append").format("parquet").option("path", out_dir),
-        checkpoint,
-        once,
-    )
-
-
-def start_refreshing_report(
-    stream: DataFrame, titles: DataFrame, out_dir: str, checkpoint: str, once: bool = False
-) -> StreamingQuery:
-    """Keep the contrarian report and top movies current as ratings arrive.
-
-    Each micro-batch is archived in its own batch folder (a replay rewrites
-    the same folder), then the report and top movies are recomputed from the
-    whole archive with the batch plans, so late re-ratings replace earlier
-    ratings exactly as in the batch report.
-    """
-    archive = f"{out_dir}/archive"
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*RATING_COLUMNS).write.mode("overwrite").parquet(f"{archive}/batch_id={batch_id}")
-        spark = batch.sparkSession
-        history = read_batch_folders(spark, archive, schemas.MOVIE_RATINGS)
-        stages = con.contrarian_stages(history, titles)
-        stages["top_movies"].write.mode("overwrite").parquet(f"{out_dir}/top_movies")
-        stages["favourites"].select(*con.REPORT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/report")
-
-    return start(stream.writeStream.foreachBatch(refresh), checkpoint, once)
-
-
-def archived_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batch_folders(spark, f"{out_dir}/archive", schemas.MOVIE_RATINGS)
-
-

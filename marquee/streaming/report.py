@@ -1,124 +1,13 @@
-"""An incrementally maintained contrarian report over a stream of loaded ratings.
-
-The state store keeps each (user, movie) pair's current rating, as for the
-streaming top-movies list.  Every change of a pair's current rating is also
-appended, replay-safely, to two change logs: one partitioned by movie bucket,
-one by user bucket.  A pair's current rating is its most current logged
-change.  Each micro-batch then:
-
-1. adds the batch's per-movie deltas to the versioned per-movie table and
-   ranks the top M movies from it;
-2. reads only the movie buckets of those M movies to find the cohort and its
-   averages, and takes the U contrarians;
-3. reads only the user buckets of those U users for their favourites.
-
-Work per batch follows the batch, the top movies' ratings and a U-in-B share
-of the log, instead of the whole history.  The top-M and top-U id lists come
-to the driver to prune partitions; they are bounded by M and U.
-"""
+"""Keep the contrarian report current while ratings stream in."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marquee.functions.order import movie_rank_order
-from marquee.schemas import REPORT
-from marquee.operators.current import current_ratings
-from marquee.operators.ranking import top_k
 from marquee.plans import contrarian as con
-from marquee.session import ship_package
+from marquee.sources.rating_table import merge_into_growing_table
 from marquee.streaming.runner import start
-from marquee.streaming.top_movies import MISSING_DAY, STATE, STATS, _previous_stats
-
-# Bucket counts of the change logs.  A read touches at most M movie buckets
-# and U user buckets; raise the counts with the history so that those reads
-# stay a small share of it.
-MOVIE_BUCKETS = 16
-USER_BUCKETS = 64
-
-CHANGES = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.IntegerType()),
-        T.StructField("rating", T.IntegerType()),
-        T.StructField("day", T.LongType()),
-        T.StructField("loaded", T.LongType()),
-        T.StructField("new_pair", T.BooleanType()),
-        T.StructField("old_rating", T.IntegerType()),
-    ]
-)
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a pair's new rows into its current rating; emit the change, if any."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["day", "loaded", "rating"], kind="stable")
-    top = rows.iloc[-1]
-    best = (int(top["day"]), int(top["loaded"]), int(top["rating"]))
-    old = tuple(state.get) if state.exists else None
-    if old is not None and old >= best:
-        return
-    state.update(best)
-    yield pd.DataFrame(
-        {
-            "user_id": [int(key[0])],
-            "movie_id": [int(key[1])],
-            "rating": [best[2]],
-            "day": [best[0]],
-            "loaded": [best[1]],
-            "new_pair": [old is None],
-            "old_rating": [old[2] if old is not None else None],
-        }
-    ).astype({"old_rating": "Int64"})
-
-
-def current_rating_changes(stream: DataFrame) -> DataFrame:
-    """Every change of a pair's current rating, as rows arrive."""
-    ship_package(stream.sparkSession)
-    keyed = stream.select(
-        "user_id",
-        "movie_id",
-        F.coalesce(F.unix_date("rating_date").cast("long"), F.lit(MISSING_DAY)).alias("day"),
-        F.unix_micros("loaded_at").alias("loaded"),
-        "rating",
-    )
-    return keyed.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _advance, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _as_ratings(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        "user_id",
-        "movie_id",
-        "rating",
-        F.when(F.col("day") != MISSING_DAY, F.date_from_unix_date(F.col("day").cast("int"))).alias("rating_date"),
-        F.timestamp_micros("loaded").alias("loaded_at"),
-    )
-
-
-def _buckets(spark: SparkSession, ids: list[int], id_type: str, n_buckets: int) -> list[int]:
-    """The buckets of a short id list, hashed by Spark exactly as the logs were partitioned."""
-    row = spark.range(1).select(
-        *[F.pmod(F.xxhash64(F.lit(i).cast(id_type)), F.lit(n_buckets)).cast("int") for i in ids]
-    ).first()
-    return sorted(set(row))
-
-
-def _read_log(spark: SparkSession, root: str, bucket_col: str, buckets: list[int]) -> DataFrame:
-    try:
-        log = spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], CHANGES)
-    return log.where(F.col(bucket_col).isin(buckets))
 
 
 def start_incremental_report(
@@ -130,77 +19,21 @@ def start_incremental_report(
     n_movies: int = con.DEFAULT_M,
     n_users: int = con.DEFAULT_U,
     once: bool = False,
-    movie_buckets: int = MOVIE_BUCKETS,
-    user_buckets: int = USER_BUCKETS,
 ) -> StreamingQuery:
-    """Keep ``out_dir/report`` (and ``out_dir/top_movies``) equal to the batch report so far."""
-    con.check_positive(
-        min_ratings=min_ratings, n_movies=n_movies, n_users=n_users,
-        movie_buckets=movie_buckets, user_buckets=user_buckets,
-    )
-    stats_root = f"{out_dir}/stats"
-    by_movie = f"{out_dir}/changes_by_movie"
-    by_user = f"{out_dir}/changes_by_user"
-    movie_bucket = F.pmod(F.xxhash64("movie_id"), F.lit(movie_buckets)).cast("int")
-    user_bucket = F.pmod(F.xxhash64("user_id"), F.lit(user_buckets)).cast("int")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            changes = batch.select(*CHANGES.fieldNames())
-            # One file per bucket and batch: the batch's changes are shuffled by bucket first.
-            by_movie_rows = changes.withColumn("movie_bucket", movie_bucket)
-            by_movie_rows.repartition(movie_buckets, "movie_bucket").write.mode("overwrite").partitionBy(
-                "movie_bucket"
-            ).parquet(f"{by_movie}/batch_id={batch_id}")
-            by_user_rows = changes.withColumn("user_bucket", user_bucket)
-            by_user_rows.repartition(user_buckets, "user_bucket").write.mode("overwrite").partitionBy(
-                "user_bucket"
-            ).parquet(f"{by_user}/batch_id={batch_id}")
-            deltas = batch.groupBy("movie_id").agg(
-                F.sum(F.when(F.col("new_pair"), 1).otherwise(0)).cast("long").alias("d_n"),
-                F.sum(F.col("rating") - F.coalesce("old_rating", F.lit(0))).cast("long").alias("d_stars"),
-            )
-            previous = _previous_stats(spark, stats_root, batch_id)
-            merged = previous.join(deltas, "movie_id", "full").select(
-                "movie_id",
-                (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("d_n", F.lit(0))).alias("n_ratings"),
-                (F.coalesce("stars", F.lit(0)) + F.coalesce("d_stars", F.lit(0))).alias("stars"),
-            )
-            merged.write.mode("overwrite").parquet(f"{stats_root}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-        stats = spark.read.schema(STATS).parquet(f"{stats_root}/batch_id={batch_id}")
-        board = (
-            stats.where(F.col("n_ratings") >= min_ratings)
-            .withColumn("avg_rating", F.col("stars") / F.col("n_ratings"))
-            .join(con.catalogue(titles), "movie_id")
-        )
-        top = top_k(board, movie_rank_order(), n_movies).select(
-            "rank_no", "movie_id", "title", "release_year", "avg_rating", "n_ratings"
-        )
-        top.write.mode("overwrite").parquet(f"{out_dir}/top_movies")
-        top = spark.read.parquet(f"{out_dir}/top_movies")
-        top_ids = [r.movie_id for r in top.select("movie_id").collect()]
-        if not top_ids:
-            spark.createDataFrame([], REPORT).write.mode("overwrite").parquet(f"{out_dir}/report")
-            return
-        top_buckets = _buckets(spark, top_ids, "int", movie_buckets)
-        top_changes = _read_log(spark, by_movie, "movie_bucket", top_buckets)
-        top_current = current_ratings(_as_ratings(top_changes.where(F.col("movie_id").isin(top_ids))))
-        contrarians = con.contrarian_users(con.cohort(top_current, top), n_users)
-        user_ids = [r.user_id for r in contrarians.select("user_id").collect()]
-        if not user_ids:
-            favourites = spark.createDataFrame([], REPORT)
-        else:
-            chosen_buckets = _buckets(spark, user_ids, "long", user_buckets)
-            user_changes = _read_log(spark, by_user, "user_bucket", chosen_buckets)
-            user_current = current_ratings(_as_ratings(user_changes.where(F.col("user_id").isin(user_ids))))
-            chosen = spark.createDataFrame([(u,) for u in user_ids], "user_id bigint")
-            favourites = con.favourites_of(user_current, titles, chosen).select(*con.REPORT_COLUMNS)
-        favourites.write.mode("overwrite").parquet(f"{out_dir}/report")
-
-    changes = current_rating_changes(stream)
-    return start(changes.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
+    """Refresh ``<out_dir>/report`` and ``<out_dir>/top_movies`` with every micro-batch.
+
+    As for :func:`marquee.streaming.top_movies.start_top_movies`, a batch is
+    merged into a stored table of current ratings.  The report is computed from
+    that table, which needs no further reduction, and from the top movies just
+    written.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        current = merge_into_growing_table(batch.sparkSession, f"{out_dir}/ratings", batch)
+        con.top_movies(current, titles, min_ratings, n_movies).write.mode("overwrite").parquet(f"{out_dir}/top_movies")
+        top = batch.sparkSession.read.parquet(f"{out_dir}/top_movies")
+        contrarians = con.contrarian_users(con.cohort(current, top), n_users)
+        report = con.favourites_of(current, titles, contrarians).select(*con.REPORT_COLUMNS)
+        report.write.mode("overwrite").parquet(f"{out_dir}/report")
+
+    return start(stream.writeStream.foreachBatch(refresh), checkpoint, once)

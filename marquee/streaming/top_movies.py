@@ -1,136 +1,34 @@
-"""An incrementally maintained top-movies list over a stream of loaded ratings.
-
-Per (user, movie) the state store keeps the current rating (latest rating
-date, a missing date oldest, then latest load, then more stars).  Each
-micro-batch advances that state only for the pairs it touches and emits, per
-pair whose current rating changed, a delta for its movie: one more rating if
-the pair is new, and the change in stars.  The deltas of a batch are summed
-per movie and added to the previous version of a small per-movie table
-(count and star sum of current ratings), from which the top M is ranked.
-
-Work per batch is proportional to the batch plus the number of movies, never
-to the history.  Version N of the per-movie table is written from version
-N-1 and batch N's deltas only, so a replayed batch rewrites the same version
-and a restart neither loses nor double-counts anything.
-"""
+"""Keep the best-rated movies current while ratings stream in."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marquee.functions.order import movie_rank_order
-from marquee.operators.ranking import top_k
-from marquee.plans.contrarian import DEFAULT_M, DEFAULT_R, catalogue
-from marquee.session import ship_package
+from marquee.plans import contrarian as con
+from marquee.sources.rating_table import merge_into_growing_table
 from marquee.streaming.runner import start
 
-# A rating date missing from a row sorts below every real date.
-MISSING_DAY = -(2**62)
-
-STATE = T.StructType(
-    [
-        T.StructField("day", T.LongType()),
-        T.StructField("loaded", T.LongType()),
-        T.StructField("rating", T.IntegerType()),
-    ]
-)
-DELTAS = T.StructType(
-    [
-        T.StructField("movie_id", T.IntegerType()),
-        T.StructField("d_n", T.LongType()),
-        T.StructField("d_stars", T.LongType()),
-    ]
-)
-STATS = T.StructType(
-    [
-        T.StructField("movie_id", T.IntegerType()),
-        T.StructField("n_ratings", T.LongType()),
-        T.StructField("stars", T.LongType()),
-    ]
-)
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a pair's new rows into its current rating and emit the movie delta."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["day", "loaded", "rating"], kind="stable")
-    top = rows.iloc[-1]
-    best = (int(top["day"]), int(top["loaded"]), int(top["rating"]))
-    old = tuple(state.get) if state.exists else None
-    if old is not None and old >= best:
-        return
-    state.update(best)
-    d_n = 0 if old is not None else 1
-    d_stars = best[2] - (old[2] if old is not None else 0)
-    yield pd.DataFrame({"movie_id": [int(key[1])], "d_n": [d_n], "d_stars": [d_stars]})
-
-
-def current_rating_deltas(stream: DataFrame) -> DataFrame:
-    """Per-movie changes of (count, star sum) of current ratings, as rows arrive."""
-    ship_package(stream.sparkSession)
-    keyed = stream.select(
-        "user_id",
-        "movie_id",
-        F.coalesce(F.unix_date("rating_date").cast("long"), F.lit(MISSING_DAY)).alias("day"),
-        F.unix_micros("loaded_at").alias("loaded"),
-        "rating",
-    )
-    return keyed.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _advance, DELTAS, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _previous_stats(spark, stats_root: str, batch_id: int) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], STATS)
-    try:
-        return spark.read.schema(STATS).parquet(f"{stats_root}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        raise RuntimeError(f"per-movie table version {batch_id - 1} is missing under {stats_root}")
-
 
 def start_top_movies(
     stream: DataFrame,
     titles: DataFrame,
     out_dir: str,
     checkpoint: str,
-    min_ratings: int = DEFAULT_R,
-    n_movies: int = DEFAULT_M,
+    min_ratings: int = con.DEFAULT_R,
+    n_movies: int = con.DEFAULT_M,
     once: bool = False,
 ) -> StreamingQuery:
-    """Keep ``out_dir/top_movies`` equal to the top M over the current ratings received so far."""
-    stats_root = f"{out_dir}/stats"
-    deltas = current_rating_deltas(stream)
+    """Refresh ``<out_dir>/top_movies`` with every micro-batch.
+
+    Each batch is merged into a stored table of current ratings, of which it
+    rewrites only the shelves it touches.  A late re-rating so replaces an
+    earlier one whatever the order of arrival, and a replayed batch changes
+    nothing.
+    """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = batch.groupBy("movie_id").agg(
-            F.sum("d_n").alias("d_n"), F.sum("d_stars").alias("d_stars")
-        )
-        previous = _previous_stats(spark, stats_root, batch_id)
-        merged = previous.join(changes, "movie_id", "full").select(
-            "movie_id",
-            (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("d_n", F.lit(0))).alias("n_ratings"),
-            (F.coalesce("stars", F.lit(0)) + F.coalesce("d_stars", F.lit(0))).alias("stars"),
-        )
-        merged.write.mode("overwrite").parquet(f"{stats_root}/batch_id={batch_id}")
-        stats = spark.read.schema(STATS).parquet(f"{stats_root}/batch_id={batch_id}")
-        board = (
-            stats.where(F.col("n_ratings") >= min_ratings)
-            .withColumn("avg_rating", F.col("stars") / F.col("n_ratings"))
-            .join(catalogue(titles), "movie_id")
-        )
-        top = top_k(board, movie_rank_order(), n_movies).select(
-            "rank_no", "movie_id", "title", "release_year", "avg_rating", "n_ratings"
-        )
-        top.write.mode("overwrite").parquet(f"{out_dir}/top_movies")
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        current = merge_into_growing_table(batch.sparkSession, f"{out_dir}/ratings", batch)
+        con.top_movies(current, titles, min_ratings, n_movies).write.mode("overwrite").parquet(f"{out_dir}/top_movies")
 
-    return start(deltas.writeStream.outputMode("append").foreachBatch(apply), checkpoint, once)
+    return start(stream.writeStream.foreachBatch(refresh), checkpoint, once)

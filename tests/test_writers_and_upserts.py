@@ -95,6 +95,23 @@ def test_rating_delivery_rewrites_its_own_shelves_only(spark, scratch):
     assert delivery.apply_rating_delivery(spark, path, lines.where("line_no = 1"), files) == []
 
 
+def test_growing_table_is_laid_out_anew(spark, scratch):
+    """Batches of one movie that outgrows its shared shelf, and a table that was cut off while it was written."""
+    root, batches = os.path.join(scratch, "growing"), []
+    os.makedirs(os.path.join(root, "000009-unfinished", "shelf=shared_3_0"))
+    for i in range(4):
+        rows = [(u, m, (u + i) % 5 + 1, dt.date(2005, 1, 1 + i), dt.datetime(2005, 2, 1 + i)) for u in range(i * 20, i * 20 + 40) for m in (1, 2)]
+        batches.append(spark.createDataFrame(rows[:60] if i == 0 else rows, schemas.MOVIE_RATINGS))
+        current = rating_table.merge_into_growing_table(spark, root, batches[-1], shelf_rows=30)
+        pool = batches[0]
+        for batch in batches[1:]:
+            pool = pool.unionByName(batch)
+        assert sorted(current.collect()) == sorted(current_ratings(pool).collect())
+    complete = glob.glob(os.path.join(root, "*", "_SUCCESS"))
+    assert len(complete) >= 1
+    assert rating_table.merge_into_growing_table(spark, os.path.join(scratch, "none"), batches[0].limit(0)).count() == 0
+
+
 def test_upsert_refuses_another_bucket_count(spark, scratch):
     path = os.path.join(scratch, "titles")
     write_bucketed(spark.createDataFrame([(i, 2000, "x") for i in range(40)], schemas.MOVIE_TITLES), path, ["movie_id"], 4)
