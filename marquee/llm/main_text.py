@@ -5,12 +5,15 @@ link text.  The element whose children's densities add up to the most holds the
 article; its ancestors are taken in as long as they are denser than the whole
 body, so a heading beside the paragraphs is not lost.  Parts that are never
 article text (menus, forms, adverts, comments and the like) are left out first.
+Where only part of a class name tells so, as in ``related-story``, the element
+stays if it holds most of the page's text.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,11 +30,13 @@ LEFT_OUT = frozenset("head nav footer aside form script style noscript template
                      "select textarea dialog menu audio video".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 # Words in class and id attributes of parts that are not article text.
-LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
+LEFT_OUT_WORDS = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
     r"menu|nav|navbar|navigation|breadcrumbs?|sidebar|side|widget|footer|header|masthead|comments?|respond|disqus|"
-    r"replies|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|pagination|pager)"
-    r"(?:$|[\s_-])", re.IGNORECASE)
+    r"replies|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|pagination|pager)")
+# A whole name is certain; a part of one is a hint, unless it only says what stands beside the element.
+LEFT_OUT_NAMES = re.compile(rf"(?:^|\s){LEFT_OUT_WORDS}(?:$|\s)", re.IGNORECASE)
+LEFT_OUT_HINTS = re.compile(rf"(?:^|[\s_-])(?<!with[_-])(?<!without[_-])(?<!no[_-])(?<!has[_-]){LEFT_OUT_WORDS}(?:$|[\s_-])", re.IGNORECASE)
 ARTICLE = frozenset(("article", "main", "body", "html"))
 # Elements that a start tag closes when they are still open, up to the given container.
 CLOSED_BY = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
@@ -44,14 +49,21 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["html"], [-1], [False]
-        self.open = [0]
+        self.hinted, self.in_article = [False], [False]
+        self.open, self.count = [0], Counter()  # open elements, and how many there are of each tag
         self.pieces: list[tuple[int, str | None]] = []  # element and text; None starts a new block
 
+    def _leave(self, depth: int) -> None:
+        self.count.subtract(self.tags[i] for i in self.open[depth:])
+        del self.open[depth:]
+
     def _close(self, names: str, within: str) -> None:
+        if not any(self.count[name] > 0 for name in names.split()):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in names.split():
-                del self.open[depth:]
+                self._leave(depth)
                 return
             if tag in within.split():
                 return
@@ -67,22 +79,22 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         named = dict(attrs)
-        inside = {self.tags[i] for i in self.open}
-        out = self.out[self.open[-1]] or tag in LEFT_OUT or "hidden" in named
-        out = out or tag == "header" and not inside & {"article", "main"}
+        up = self.open[-1]
+        out = self.out[up] or tag in LEFT_OUT or "hidden" in named
+        out = out or tag == "header" and not self.in_article[up]
         out = out or (named.get("role") or "").lower() in LEFT_OUT_ROLES
-        if tag not in ARTICLE:
-            out = out or any(LEFT_OUT_NAMES.search(named.get(k) or "") for k in ("class", "id"))
+        names = [named.get(k) or "" for k in ("class", "id")] if tag not in ARTICLE else []
+        self.out.append(bool(out or any(map(LEFT_OUT_NAMES.search, names))))
+        self.hinted.append(any(map(LEFT_OUT_HINTS.search, names)))
+        self.in_article.append(self.in_article[up] or tag in ("article", "main"))
         self.tags.append(tag)
-        self.parents.append(self.open[-1])
-        self.out.append(bool(out))
+        self.parents.append(up)
         self.open.append(len(self.tags) - 1)
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[depth]] == tag:
-                del self.open[depth:]
-                break
+        if self.count[tag] > 0:
+            self._leave(next(d for d in range(len(self.open) - 1, 0, -1) if self.tags[self.open[d]] == tag))
         if tag not in INLINE and tag not in VOID:
             self.pieces.append((self.open[-1], None))
 
@@ -90,6 +102,18 @@ class _Page(HTMLParser):
         self.pieces.append((self.open[-1], data))
 
 
+def _heed_hints(page: _Page) -> None:
+    """Leave out elements whose names hint at other content, but for those that hold most of the text."""
+    sizes = [0] * len(page.tags)
+    for at, data in page.pieces:
+        if data and not page.out[at]:
+            sizes[at] += len(data.strip())
+    for i in range(len(page.tags) - 1, 0, -1):
+        sizes[page.parents[i]] += sizes[i]
+    for i in range(1, len(page.tags)):
+        page.out[i] = page.out[i] or page.out[page.parents[i]] or page.hinted[i] and 2 * sizes[i] <= sizes[0]
+
+
 def _densities(page: _Page) -> tuple[list[float], list[float]]:
     """Composite density of every element, and the sum over its children."""
     n = len(page.tags)
@@ -124,6 +148,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    _heed_hints(page)
     density, total = _densities(page)
     best = max(range(len(total)), key=lambda i: (total[i] or density[i] * 1e-6, i))
     body = page.tags.index("body") if "body" in page.tags else 0

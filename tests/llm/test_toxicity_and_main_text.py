@@ -1,6 +1,7 @@
 """Toxicity scores and page extraction; all texts and pages are made up for the test."""
 
 import os
+import time
 import random
 
 import pytest
@@ -88,3 +89,20 @@ def test_every_page_has_a_row(spark, folder):
     rows = main_text.page_main_text(spark, f"{DATA}/{folder}").collect()
     assert len(rows) == spark.read.parquet(f"{DATA}/{folder}/pages.parquet").count()
     assert all(r.n_chars == len(r.text) for r in rows)
+
+
+@pytest.mark.parametrize("name", ["content with-sidebar", "post has-comments", "layout no-sidebar", "entry related-story", "article-header"])
+def test_article_is_kept_whatever_its_class_names_mention(name):
+    body = "".join(f"<p>Sentence {i} of a made-up article about rivers and bridges.</p>" for i in range(8))
+    page = (f"<body><div class='top-nav'><a href=x>Home</a></div><div class='{name}'>{body}</div>"
+            "<div class='sponsor-box'>Buy now</div><div class='comments'><p>" + "Reader says hello. " * 99 + "</p></div></body>")
+    text = main_text.main_text(page)
+    assert text.count("Sentence") == 8
+    assert not any(word in text for word in ("Buy", "Home", "Reader"))
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    text = main_text.main_text("<body><div><p>Begin" + "<span>word <b>" * 100_000 + "</i></div><p>End of it</p>")
+    assert time.process_time() - start < 20
+    assert text.startswith("Begin") and text.count("word") == 100_000
