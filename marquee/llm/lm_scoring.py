@@ -1,7 +1,9 @@
 """Score texts with a small causal self-attention model over subword ids.
 
-The model is trained with numpy on a bounded sample of documents.  It predicts
-the class of the next subword; frequent subwords are classes of their own, and
+The model is trained with numpy on all documents that are not held out.  A bounded
+sample gives the starting weights; then every task goes once through the texts it
+reads, and the weights of all tasks are averaged.  The model predicts the class of
+the next subword; frequent subwords are classes of their own, and
 rare ones share classes in which each has its observed share.  It first predicts
 the group of the class, then the class in its group, so a token costs two short
 sums instead of one over all classes.  Texts are scored in overlapping windows,
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,11 +33,13 @@ from marquee.llm.staging import documents, staged
 from marquee.llm.words import hashed_words
 from marquee.session import ship_package
 
-SAMPLE_DOCUMENTS = 1500
+# Documents behind the starting weights only; all others follow in the pass over the corpus.
+START_DOCUMENTS = 1500
 WINDOW, STRIDE = 32, 28
 GROUPS, MEMBERS, WIDTH = 64, 64, 32
 CLASSES, SHARED_CLASSES, PREDECESSORS = GROUPS * MEMBERS, 512, 256
 STEPS, BATCH, RATE = 2000, 96, 0.02
+PASS_RATE, PASS_BATCH, MODELS_AT_ONCE = 0.002, 384, 64
 UNSEEN = 0.1
 WINDOWS_AT_ONCE, CHUNKS_AT_ONCE = 128, 32
 END = 50256
@@ -66,6 +70,26 @@ def _log_chance(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray, target:
     return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
 
 
+def _errors(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Each choice's probability less 1 for the target, choices down the columns."""
+    p = weights.T @ rows.T
+    p += bias[:, None]
+    p -= p.max(axis=0)
+    np.exp(p, out=p)
+    p /= p.sum(axis=0)
+    p[target, np.arange(len(target))] -= 1
+    return p
+
+
+def _sums_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each class."""
+    order = np.argsort(classes, kind="stable")
+    found, begin = np.unique(classes[order], return_index=True)
+    sums = np.zeros((CLASSES, rows.shape[1]), rows.dtype)
+    sums[found] = np.add.reduceat(rows[order], begin, axis=0)
+    return sums
+
+
 def _by_group(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each group that occurs among the classes, with their positions."""
     group = classes // MEMBERS
@@ -106,28 +130,40 @@ class AttentionModel:
         w = self.weights
         h, q, k, v, attention, mixed = self.forward(x)
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        rows, target = flat(mixed), y.ravel()
-        error = _softmax(rows @ w["groups"] + w["group_bias"])
-        error[np.arange(len(target)), target // MEMBERS] -= 1
-        error /= y.size
-        d_rows = error @ w["groups"].T
+        # Rows in order of their target's group, so that each group is one slice.
+        order = np.argsort(y.ravel() // MEMBERS, kind="stable")
+        rows, target = flat(mixed)[order], y.ravel()[order]
+        group, member = np.divmod(target, MEMBERS)
+        error = _errors(rows, w["groups"], w["group_bias"], group)
+        d_rows = error.T @ w["groups"].T
         d_members, d_member_bias = np.zeros_like(w["members"]), np.zeros_like(w["member_bias"])
-        for g, at in _by_group(target):
-            inner = _softmax(rows[at] @ w["members"][g] + w["member_bias"][g])
-            inner[np.arange(len(at)), target[at] % MEMBERS] -= 1
-            inner /= y.size
-            d_rows[at] += inner @ w["members"][g].T
-            d_members[g], d_member_bias[g] = rows[at].T @ inner, inner.sum(0)
-        d_mixed = d_rows.reshape(mixed.shape)
+        bounds = np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
+        for g, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            if a < b:
+                inner = _errors(rows[a:b], w["members"][g], w["member_bias"][g], member[a:b])
+                d_rows[a:b] += inner.T @ w["members"][g].T
+                d_members[g], d_member_bias[g] = (inner @ rows[a:b]).T, inner.sum(axis=1)
+        d_mixed = np.empty_like(d_rows)
+        d_mixed[order] = d_rows
+        d_mixed = d_mixed.reshape(mixed.shape)
         d_attention = d_mixed @ v.transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
         d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mixed
         d_h = d_mixed + d_q @ w["q"].T + d_k @ w["k"].T + d_v @ w["v"].T
-        d_embed = np.zeros_like(w["embed"])
-        np.add.at(d_embed, x, d_h)
-        return {"embed": d_embed, "place": d_h.sum(0), "q": flat(h).T @ flat(d_q), "k": flat(h).T @ flat(d_k),
-                "v": flat(h).T @ flat(d_v), "groups": rows.T @ error, "group_bias": error.sum(0),
-                "members": d_members, "member_bias": d_member_bias}
+        found = {"embed": _sums_by_class(x.ravel(), flat(d_h)), "place": d_h.sum(0), "q": flat(h).T @ flat(d_q), "k": flat(h).T @ flat(d_k),
+                 "v": flat(h).T @ flat(d_v), "groups": (error @ rows).T, "group_bias": error.sum(axis=1),
+                 "members": d_members, "member_bias": d_member_bias}
+        return {n: g / np.float32(y.size) for n, g in found.items()}
+
+    def learn(self, batches: Iterable[np.ndarray], rate: Callable[[int], float]) -> None:
+        """Change the weights by one Adam step for each batch of windows of classes."""
+        first, second = ({n: np.zeros_like(w) for n, w in self.weights.items()} for _ in range(2))
+        for step, batch in enumerate(batches, 1):
+            size = np.float32(rate(step) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step))
+            for n, g in self.gradients(batch[:, :-1], batch[:, 1:]).items():
+                first[n] += np.float32(0.1) * (g - first[n])
+                second[n] += np.float32(0.01) * (g * g - second[n])
+                self.weights[n] -= size * first[n] / (np.sqrt(second[n]) + np.float32(1e-8))
 
     def score(self, ids: list[list[int]]) -> np.ndarray:
         """Log10 probability of each id list and its end."""
@@ -162,21 +198,36 @@ class AttentionModel:
         return total
 
 
-def _subword_classes(stream: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """The class of each subword, numbered so that classes with similar predecessors form a group.
+def _stream(ids: Iterable[np.ndarray | list[int]]) -> np.ndarray:
+    """Id lists one after another, each between ends."""
+    return np.concatenate([[END], *(part for i in ids for part in (i, [END]))]).astype(np.int64)
 
-    Halving all classes at the median of one principal direction after another
-    gives groups of equal size.
-    """
+
+def _classes_by_frequency(seen: np.ndarray) -> np.ndarray:
+    """The class of each subword: one of its own if frequent, else one shared by subwords of like frequency."""
     ranks = np.argsort(-seen, kind="stable")
     class_of = np.empty(len(seen), dtype=np.int64)
     single = CLASSES - SHARED_CLASSES
     class_of[ranks[:single]] = np.arange(single)
     mass = np.cumsum(seen[ranks[single:]])
     class_of[ranks[single:]] = single + np.minimum(mass / mass[-1] * SHARED_CLASSES, SHARED_CLASSES - 1).astype(int)
-    before, after = class_of[stream[:-1]], class_of[stream[1:]]
+    return class_of
+
+
+def _class_pairs(classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each of the most frequent ones, as one flat table."""
+    before, after = classes[:-1], classes[1:]
     frequent = before < PREDECESSORS
-    pairs = np.bincount(after[frequent] * PREDECESSORS + before[frequent], minlength=CLASSES * PREDECESSORS).reshape(CLASSES, -1)
+    return np.bincount(after[frequent] * PREDECESSORS + before[frequent], minlength=CLASSES * PREDECESSORS)
+
+
+def _grouped_classes(class_of: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Classes renumbered so that those with similar predecessors form a group.
+
+    Halving all classes at the median of one principal direction after another
+    gives groups of equal size.
+    """
+    pairs = pairs.reshape(CLASSES, -1)
     profile = np.sqrt(pairs / np.maximum(1, pairs.sum(axis=1, keepdims=True)))
     profile -= profile.mean(axis=0)
     directions = profile @ np.linalg.eigh(profile.T @ profile)[1][:, ::-1]
@@ -187,13 +238,9 @@ def _subword_classes(stream: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return np.argsort(order)[class_of]
 
 
-def train_model(ids: list[list[int]], steps: int = STEPS, seed: int = 1) -> AttentionModel:
-    """Train on id lists with Adam; without any, all subwords are equally likely in their class."""
-    stream = np.array([END] + [t for i in ids for t in (*i, END)] + [END] * (WINDOW + 1), dtype=np.int64)
-    seen = np.bincount(stream, minlength=END + 1) + UNSEEN
-    class_of = _subword_classes(stream, seen)
+def untrained_model(seen: np.ndarray, class_of: np.ndarray, seed: int = 1) -> AttentionModel:
+    """A model that knows how frequent each subword is, and nothing of its context."""
     mass = np.bincount(class_of, seen, minlength=CLASSES)
-    log_share = np.log(seen / mass[class_of])
     rng = np.random.default_rng(seed)
     shapes = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH),
               "groups": (WIDTH, GROUPS), "members": (GROUPS, WIDTH, MEMBERS)}
@@ -201,19 +248,26 @@ def train_model(ids: list[list[int]], steps: int = STEPS, seed: int = 1) -> Atte
     in_groups = mass.reshape(GROUPS, MEMBERS) + 1e-3
     weights["group_bias"] = np.log(in_groups.sum(axis=1) / in_groups.sum()).astype(np.float32)
     weights["member_bias"] = np.log(in_groups / in_groups.sum(axis=1, keepdims=True)).astype(np.float32)
-    model = AttentionModel(weights, class_of, log_share)
-    first, second = ({n: np.zeros_like(w) for n, w in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        at = rng.integers(0, len(stream) - WINDOW, BATCH)[:, None] + np.arange(WINDOW + 1)
-        batch = class_of[stream[at]]
-        rate = RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for n, g in model.gradients(batch[:, :-1], batch[:, 1:]).items():
-            first[n] += np.float32(0.1) * (g - first[n])
-            second[n] += np.float32(0.01) * (g * g - second[n])
-            weights[n] -= np.float32(rate) * first[n] / (np.sqrt(second[n]) + np.float32(1e-8))
+    return AttentionModel(weights, class_of, np.log(seen / mass[class_of]))
+
+
+def start_training(model: AttentionModel, ids: list[list[int]], steps: int = STEPS, seed: int = 1) -> AttentionModel:
+    """Train on windows drawn from id lists that fit in memory."""
+    classes = model.class_of[np.concatenate([_stream(ids), np.full(WINDOW + 1, END)])]
+    rng = np.random.default_rng(seed)
+    draw = lambda: classes[rng.integers(0, len(classes) - WINDOW, BATCH)[:, None] + np.arange(WINDOW + 1)]
+    model.learn((draw() for _ in range(steps)), lambda step: RATE * (1 - step / (steps + 1)))
     return model
 
 
+def train_model(ids: list[list[int]], steps: int = STEPS) -> AttentionModel:
+    """Train on id lists alone; without any, all subwords are equally likely in their class."""
+    stream = _stream(ids)
+    seen = np.bincount(stream, minlength=END + 1) + UNSEEN
+    class_of = _classes_by_frequency(seen)
+    return start_training(untrained_model(seen, _grouped_classes(class_of, _class_pairs(class_of[stream]))), ids, steps)
+
+
 _BLOCKS = "block long, fragment int, doc_ids array<string>, held array<boolean>, n_words array<long>, places binary"
 
 
@@ -256,6 +310,89 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return staged(rows.mapInArrow(pack, f"{_BLOCKS}, ids array<binary>, words binary, counts binary"), "packed-documents")
 
 
+def _training_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The documents of each block that are not held out, as one stream of subwords."""
+    for batch in batches:
+        for ids, held in zip(batch.column("ids"), batch.column("held").to_pylist()):
+            if not all(held):
+                yield _stream(np.frombuffer(i, np.uint16) for i, h in zip(ids.as_py(), held) if not h)
+
+
+def _totals(texts: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """Sum of ``count(stream)``, a table of ``size`` numbers, over all training streams."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for stream in _training_streams(batches):
+            total += count(stream)
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
+
+    rows = texts.mapInArrow(add_up, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size, np.int64)
+    total[rows["place"].to_numpy()] = rows["n"].to_numpy()
+    return total
+
+
+def _average(table: pa.Table) -> tuple[int, np.ndarray]:
+    """Number of windows behind some models, and their mean weights, each counting by its windows."""
+    windows = table["windows"].to_numpy()
+    return int(windows.sum()), sum(n * np.frombuffer(w.as_py(), np.float32) for n, w in zip(windows / windows.sum(), table["weights"]))
+
+
+def pass_over_corpus(texts: DataFrame, model: AttentionModel) -> AttentionModel:
+    """Train once on every window of all training streams.
+
+    Each task starts from the given weights and goes through the blocks it reads.
+    Models are averaged ``MODELS_AT_ONCE`` at a time, so no task or driver ever
+    holds more of them, however many tasks there are.
+    """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = AttentionModel({n: w.copy() for n, w in model.weights.items()}, model.class_of, model.log_share)
+        seen = 0
+
+        def windows() -> Iterator[np.ndarray]:
+            nonlocal seen
+            for stream in _training_streams(batches):
+                begin = np.arange(0, len(stream) - 1, WINDOW)
+                classes = own.class_of[np.concatenate([stream, np.full(WINDOW, END)])]
+                begin = np.random.default_rng(len(begin)).permutation(begin)
+                seen += len(begin)
+                for part in np.array_split(begin, -(-len(begin) // PASS_BATCH)):
+                    yield classes[part[:, None] + np.arange(WINDOW + 1)]
+
+        own.learn(windows(), lambda step: PASS_RATE)
+        if seen:
+            weights = np.concatenate([w.ravel() for w in own.weights.values()])
+            yield pa.RecordBatch.from_pylist([{"model": TaskContext.get().partitionId(), "windows": seen, "weights": weights.tobytes()}])
+
+    def merge(table: pa.Table) -> pa.Table:
+        windows, weights = _average(table)
+        return pa.table({"model": table["model"][:1], "windows": [windows], "weights": [weights.astype(np.float32).tobytes()]})
+
+    row = "model long, windows long, weights binary"
+    models = staged(texts.mapInArrow(train, row), "trained-weights")
+    while models.count() > MODELS_AT_ONCE:
+        models = staged(models.withColumn("model", F.floor(F.col("model") / MODELS_AT_ONCE)).groupBy("model").applyInArrow(merge, row), "averaged-weights")
+    last = models.orderBy("model").toArrow()
+    if not len(last):
+        return model
+    cuts = np.cumsum([w.size for w in model.weights.values()])[:-1]
+    parts = np.split(_average(last)[1].astype(np.float32), cuts)
+    return AttentionModel({n: p.reshape(w.shape) for p, (n, w) in zip(parts, model.weights.items())}, model.class_of, model.log_share)
+
+
+def corpus_model(packed: DataFrame, start: list[list[int]], steps: int = STEPS) -> AttentionModel:
+    """A model of all packed documents that are not held out; ``start`` holds some of them for the starting weights."""
+    texts = packed.where("ids IS NOT NULL").select("held", "ids")
+    seen = _totals(texts, lambda stream: np.bincount(stream, minlength=END + 1), END + 1) + UNSEEN
+    class_of = _classes_by_frequency(seen)
+    pairs = _totals(texts, lambda stream: _class_pairs(class_of[stream]), CLASSES * PREDECESSORS)
+    model = untrained_model(seen, _grouped_classes(class_of, pairs))
+    return pass_over_corpus(texts, start_training(model, start, steps))
+
+
 def score_documents(packed: DataFrame, model: AttentionModel) -> DataFrame:
     """Model score and unigram baseline of packed documents; held-out ones are not counted."""
 
@@ -305,8 +442,8 @@ def document_scores(spark: SparkSession, data_dir: str, vocabulary: str | None =
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     docs = documents(spark, data_dir).select("doc_id", "text", held.alias("held_out"))
-    chosen = docs.where("NOT held_out").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text").toPandas()["text"]
-    model = train_model([subwords(vocabulary).encode_ordinary(t) for t in sample])
-    scores = score_documents(pack_documents(docs, vocabulary), model)
+    chosen = docs.where("NOT held_out").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_DOCUMENTS)
+    start = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text").toPandas()["text"]
+    packed = pack_documents(docs, vocabulary)
+    scores = score_documents(packed, corpus_model(packed, [subwords(vocabulary).encode_ordinary(t) for t in start]))
     return scores.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -53,3 +53,28 @@ def test_a_frequent_word_is_one_entry_for_each_block(spark):
     assert sorted(sum(counts, [])) == [0, 2, 50_001]
     got = {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens) for r in lm.score_documents(packed, lm.train_model([], steps=0)).collect()}
     assert got == {"1": (50_002, 50_002, 50_005), "2": (3, 3, 50_005), "3": (3, 2, 50_005)}
+
+
+def test_gradients_match_finite_differences():
+    model = lm.train_model([list(range(300)) * 5], steps=20)
+    model.weights = {n: w.astype(np.float64) for n, w in model.weights.items()}
+    x = np.random.default_rng(0).integers(0, lm.CLASSES, (3, lm.WINDOW + 1))
+    loss = lambda: -model.log_chance(model.forward(x[:, :-1])[-1].reshape(-1, lm.WIDTH), x[:, 1:].ravel()).mean()
+    for name, gradient in model.gradients(x[:, :-1], x[:, 1:]).items():
+        weight, at = model.weights[name], np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+        weight[at] += 1e-5
+        above = loss()
+        weight[at] -= 2e-5
+        assert gradient[at] == pytest.approx((above - loss()) / 2e-5, rel=1e-4)
+        weight[at] += 1e-5
+
+
+def test_the_pass_learns_from_documents_outside_the_start(spark, monkeypatch):
+    monkeypatch.setattr(lm, "MODELS_AT_ONCE", 2)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    text = "red green blue yellow " * 4000
+    docs = spark.createDataFrame([(i, text, i == 0) for i in range(9)], "doc_id long, text string, held_out boolean").repartition(5)
+    packed = lm.pack_documents(docs, vocabulary)
+    ids = [lm.subwords(vocabulary).encode_ordinary(text[:880])]
+    flat = lm.corpus_model(packed.where("false"), [], steps=0).score(ids)[0]
+    assert lm.corpus_model(packed, [], steps=0).score(ids)[0] > 0.5 * flat
