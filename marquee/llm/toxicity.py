@@ -1,7 +1,8 @@
 """Score texts for toxicity with a weighted lexicon.
 
-Texts are first folded: look-alike letters and digits that stand for letters
-become plain ones, and all else between words becomes a space.  An Aho-Corasick
+Texts are first folded: accented, full-width and look-alike letters, and digits
+and signs that stand for letters, become plain ones.  Invisible characters go, and
+all else between words becomes a space.  An Aho-Corasick
 automaton then finds every lexicon stem at the start of a word in one pass, and
 the summed weights are divided by the text's length.  A match inside an
 exception phrase does not count.  Stems, weights, exceptions and the curve from
@@ -11,6 +12,8 @@ density to probability are learned from a bounded sample of labelled texts.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,16 +44,23 @@ NO_MATCH = 1e-4
 # Look-alikes of Latin letters: Cyrillic, then Greek.
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁɡ", "abekmhopctyxijsdg")) | dict(zip("αβεικνορτυχ", "abeiknoptux"))
 DIGITS = dict(zip("0123456789", "oizeasgtbg"))
+# Signs that stand for letters, but only between two letters.
+SIGNS = {"!": "i", "|": "i", "@": "a", "$": "s"}
+_SIGN_IN_WORD = re.compile(r"(?<=[^\W\d_])[!|@$](?=[^\W\d_])")
 
 
 class _Folding(dict):
     """Character translation, worked out for each character when first met."""
 
     def __missing__(self, code: int) -> str:
-        char = chr(code).lower()
-        char = DIGITS.get(char) or HOMOGLYPHS.get(char, char)
-        # l and i are written for each other, and 1 for either.
-        folded = "".join("i" if c == "l" else c for c in char if c.isalpha() or c in "̈") or " "
+        folded = ""
+        for char in unicodedata.normalize("NFKD", chr(code)).lower():
+            char = DIGITS.get(char) or HOMOGLYPHS.get(char, char)
+            if char.isalpha():
+                # l and i are written for each other, and 1 for either.
+                folded += "i" if char == "l" else char
+            elif unicodedata.category(char) not in ("Mn", "Me", "Cf"):
+                folded += " "
         self[code] = folded
         return folded
 
@@ -60,7 +70,8 @@ _FOLDING = _Folding()
 
 def fold(text: str | None) -> str:
     """Words of a text with look-alikes and digits as plain letters, between single spaces."""
-    return " " + " ".join((text or "").translate(_FOLDING).split()) + " "
+    text = _SIGN_IN_WORD.sub(lambda sign: SIGNS[sign[0]], text or "")
+    return " " + " ".join(text.translate(_FOLDING).split()) + " "
 
 
 @dataclass(frozen=True)
@@ -111,9 +122,13 @@ def learn_lexicon(texts: list[str | None], toxic: list[int]) -> Lexicon:
     """Learn stems, exceptions and the curve from labelled texts.
 
     Support is counted in different preceding words, so a passage that was
-    copied many times counts once.
+    copied many times counts once.  Equal texts with both labels count as toxic.
     """
-    known = {fold(t): int(y) for t, y in zip(texts, toxic) if y is not None}
+    known: dict[str, int] = {}
+    for text, label in zip(texts, toxic):
+        if label is not None:
+            folded = fold(text)
+            known[folded] = max(known.get(folded, 0), int(label))
     bad = [t.split() for t, y in known.items() if y]
     good = [t.split() for t, y in known.items() if not y]
     in_bad = Counter(s for words in bad for s in {s for w in set(words) for s in _stems(w)})

@@ -38,12 +38,19 @@ def test_look_alikes_digits_and_exceptions():
     lexicon = toxicity.Lexicon((("idiot", 5.0),), ("idiot proof",))
     plain = toxicity.density(lexicon, "you idiot there")
     assert plain == pytest.approx(5 / 3)
-    for text in ("you 1d10t there", "you іdіоt there", "You IDIOT!! there", "you idiot*** there"):
+    for text in ("you 1d10t there", "you іdіоt there", "You IDIOT!! there", "you idiot*** there", "you id!ot there",
+                 "you ídïöt there", "you ｉｄｉｏｔ there", "you 𝐢𝐝𝐢𝐨𝐭 there", "you id\u200biot there"):
         assert toxicity.density(lexicon, text) == plain
     assert toxicity.density(lexicon, "an idiot proof plan") == 0
     assert 0 <= lexicon.score(None) == lexicon.score("") < toxicity.THRESHOLD
 
 
+def test_equal_texts_with_both_labels_learn_alike_in_any_order():
+    texts, labels = corpus(600)
+    texts, labels = [*texts, texts[1]], [*labels, 0]
+    assert toxicity.learn_lexicon(texts, labels) == toxicity.learn_lexicon(texts[-1:] + texts[:-1], labels[-1:] + labels[:-1])
+
+
 def test_scores_follow_the_labels(spark):
     rows = toxicity.document_toxicity(spark, f"{DATA}/sf0.1").alias("s")
     labels = spark.read.parquet(f"{DATA}/sf0.1/labels.parquet")
