@@ -2,7 +2,8 @@
 
 Mail addresses, IP addresses, phone and card numbers, access keys and names
 after a title are found, and every different entity gets one surrogate, drawn
-from a keyed hash.  The same entity is replaced alike in every document, however
+from a keyed hash.  Long numbers whose check digit is wrong are no cards and stay.
+A surname found after a title is also replaced where it stands alone later on.  The same entity is replaced alike in every document, however
 it is written.  Surrogates that two entities share, or that are themselves found
 in the texts, are drawn again until all are distinct.
 """
@@ -22,7 +23,8 @@ PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)"
 # Titles before a surname, by gender.
 MALE = r"(?:Mr\.?|Herr|Monsieur|Señor|Господин)"
 FEMALE = r"(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|Госпожа)"
-NAME = rf"(?<!\w)(?:{MALE}|{FEMALE}) \p{{Lu}}[\p{{L}}'-]+"
+TITLE = rf"(?<!\w)(?:{MALE}|{FEMALE}) "
+NAME = rf"{TITLE}\p{{Lu}}[\p{{L}}'-]+"
 ANY = f"(?U){EMAIL}|{KEY}|{IP}|{PHONE}|{CARD}|{NAME}"
 
 # Syllables of invented surnames.
@@ -41,7 +43,8 @@ def _kind(entity: Column) -> Column:
 def _identity(entity: Column) -> Column:
     """What different spellings of one entity have in common."""
     kind = _kind(entity)
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", "")).when(kind == "email", F.lower(entity)).otherwise(entity)
+    return (F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", "")).when(kind == "email", F.lower(entity))
+            .when(kind == "name", F.regexp_replace(entity, TITLE, "")).otherwise(entity))
 
 
 def _drawn(i: Column | int) -> Column:
@@ -76,9 +79,9 @@ def _surrogate() -> Column:
     email = F.concat(F.array_join(local, ""), F.lit("@"), _of(["mail", "post", "inbox", "home"], 29), (_drawn(30) % 1000).cast("string"), F.lit(".example.com"))
     ip = F.concat_ws(".", *((_drawn(i) % 254 + 1).cast("string") for i in range(4)))
     key = F.concat(F.lit("AKIA"), *(F.substring(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), _drawn(i) % 32 + 1, F.lit(1)) for i in range(16)))
-    surname = lambda syllables: F.initcap(F.concat(*(_of(syllables, i) for i in range(4))))
-    title = F.regexp_extract(identity, f"^{FEMALE}|^{MALE}", 0)
-    name = F.concat(title, F.lit(" "), F.when(identity.rlike(r"\p{IsCyrillic}"), surname(CYRILLIC)).otherwise(surname(LATIN)))
+    # Each further attempt adds a syllable, so there are always enough surnames.
+    surname = lambda syllables: F.initcap(F.array_join(F.slice(F.array(*(_of(syllables, i) for i in range(16))), F.lit(1), F.least(F.col("attempt") + 4, F.lit(16))), ""))
+    name = F.when(identity.rlike(r"\p{IsCyrillic}"), surname(CYRILLIC)).otherwise(surname(LATIN))
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "key", key).when(kind == "phone", _digits(identity, 1))
             .when(kind == "card", _with_check_digit(_digits(identity, 1))).otherwise(name))
 
@@ -106,7 +109,8 @@ def _as_written(entity: Column, surrogate: Column) -> Column:
     spaced = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(surrogate, place(i), F.lit(1))).otherwise(c)), "")
     kind = _kind(entity)
     capitals = (kind == "email") & (entity == F.upper(entity))
-    return F.when(kind.isin("phone", "card"), spaced).when(capitals, F.upper(surrogate)).otherwise(surrogate)
+    title = F.regexp_extract(entity, TITLE, 0)
+    return F.when(kind.isin("phone", "card"), spaced).when(kind == "name", F.concat(title, surrogate)).when(capitals, F.upper(surrogate)).otherwise(surrogate)
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
@@ -118,16 +122,22 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     holders = staged(docs.select(*document_key(), found.alias("found")).where(F.size("found") > 0).distinct(), "personal-data")
     each = holders.select("doc_id", "text_key", F.posexplode("found").alias("pos", "entity")).select(
         "*", _kind(F.col("entity")).alias("kind"), _identity(F.col("entity")).alias("identity"))
-    surrogates = assign_surrogates(staged(each.select("kind", "identity").distinct(), "entities"), secret)
-    new = each.join(surrogates, ["kind", "identity"]).select("doc_id", "text_key", F.struct(
-        "pos", _as_written(F.col("entity"), F.col("surrogate")).alias("new")).alias("one"))
+    real = (F.col("kind") != "card") | F.expr("luhn_check(identity)")
+    surrogates = assign_surrogates(staged(each.where(real).select("kind", "identity").distinct(), "entities"), secret)
+    written = _as_written(F.col("entity"), F.col("surrogate"))
+    new = each.join(surrogates, ["kind", "identity"], "left").select("doc_id", "text_key", F.struct(
+        "pos", F.when(F.col("surrogate").isNotNull(), written).otherwise(F.col("entity")).alias("new"), F.col("surrogate").isNotNull().alias("changed"),
+        F.when(F.col("kind") == "name", F.struct(F.col("identity").alias("old"), F.col("surrogate").alias("new"))).alias("name")).alias("one"))
     lists = staged(new.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list("one")).alias("new")), "replacements")
     rows = docs.select(F.struct("*").alias("row"), *document_key())
     between = F.split(F.col("row.text"), ANY, -1)
     text = F.array_join(F.flatten(F.zip_with(between, F.col("new.new"), lambda gap, x: F.array(gap, F.coalesce(x, F.lit(""))))), "")
+    names = F.array_distinct(F.filter("new.name", lambda n: n.isNotNull()))
+    alone = lambda old: F.concat(F.lit(r"(?<![\p{L}'-])"), old, F.lit(r"(?![\p{L}-])"))
+    text = F.aggregate(names, text, lambda t, n: F.regexp_replace(t, alone(n["old"]), n["new"]))
     return rows.alias("d").join(small_side(lists).alias("n"), same_document("d", "n"), "left").select(
         "row", F.when(F.col("new").isNull(), F.col("row.text")).otherwise(text).alias("text"),
-        F.greatest(F.size("new"), F.lit(0)).cast("long").alias("n_replaced"))
+        F.greatest(F.size(F.filter("new", lambda x: x["changed"])), F.lit(0)).cast("long").alias("n_replaced"))
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
