@@ -8,6 +8,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from marquee import jobs
@@ -67,6 +68,34 @@ def test_top_neighbours_match_brute_force(spark):
     assert got == want
 
 
+def test_pairs_of_many_entities_match_matrix_products(spark):
+    """More entities than are compared at a time; some features that most of them have, and many rare ones."""
+    rng = np.random.default_rng(9)
+    n = pairs.TILE + 200
+    values = np.where(rng.random((n, 300)) < np.r_[np.full(5, 0.6), np.full(295, 0.01)], rng.integers(1, 6, (n, 300)), 0).astype(float)
+    at = np.nonzero(values)
+    df = spark.createDataFrame(pd.DataFrame({"entity": at[0], "feature": at[1], "value": values[at]}))
+    found = pairs.pair_sums(df, 1, min_common=4).toPandas().sort_values(["a", "b"])
+    has = (values > 0).astype(float)
+    n_common = has @ has.T
+    a, b = np.nonzero(np.triu(n_common >= 4, 1))
+    assert found[["a", "b"]].to_numpy().tolist() == np.stack([a, b], axis=1).tolist()
+    for name, want in [("n_common", n_common), ("dot", values @ values.T), ("sum_a2", values**2 @ has.T), ("sum_b2", has @ (values**2).T)]:
+        assert (found[name].to_numpy() == want[a, b]).all()
+
+
+def test_ratings_are_copied_few_times_and_packed():
+    """A hundred times the ratings must not mean thousands of copies of each."""
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"fb": 0, "eb": rng.integers(0, 3, 90_000), "entity": rng.integers(0, 300, 90_000), "feature": rng.integers(0, 1 << 33, 90_000),
+                         "value": rng.integers(0, 6, 90_000).astype(float)})
+    packed = pairs._pack(rows)
+    back = np.concatenate([np.stack(pairs._unpack(packed["piece"][packed["eb"] == b]), axis=1) for b in range(3)])
+    assert (back == rows.sort_values(["eb", "entity", "feature"])[["entity", "feature", "value"]].to_numpy()).all()
+    assert packed["piece"].map(len).sum() < 8 * len(rows)
+    assert [pairs.blocks_for(n) for n in (0, 50_000, 4_000_000, 70_000_000)] == [1, 1, 24, 24]
+
+
 def test_blocked_scores_match_brute_force(spark):
     rng = np.random.default_rng(5)
     users = [(int(u), [float(x) for x in rng.normal(size=3)], float(rng.normal())) for u in range(1, 12)]
