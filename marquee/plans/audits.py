@@ -24,12 +24,18 @@ def write_deduped_ratings(ratings: DataFrame, path: str) -> None:
 
 def duplicate_rating_audit(ratings: DataFrame) -> DataFrame:
     """Pairs rated more than once: how many copies, distinct rows and star values."""
-    grouped = ratings.groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct("rating", "rating_date", "loaded_at")).alias("n_distinct_rows"),
-        F.count_distinct("rating").alias("n_distinct_ratings"),
-        F.min("rating_date").alias("first_date"),
-        F.max("rating_date").alias("last_date"),
+    pair = ["user_id", "movie_id"]
+    # Dealt by pair once, the rows need no further shuffle for any of these counts.
+    rows = ratings.repartition(*pair).groupBy(*pair, "rating", "rating_date", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    stars = rows.groupBy(*pair, "rating").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"), F.min("rating_date").alias("first"), F.max("rating_date").alias("last")
+    )
+    grouped = stars.groupBy(*pair).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("n_distinct").alias("n_distinct_rows"),
+        F.count("rating").alias("n_distinct_ratings"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
     )
     return grouped.where(F.col("n_rows") > 1)
 
