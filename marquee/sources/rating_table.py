@@ -8,7 +8,7 @@ all other movies alone, and a few new ratings of it most of its own shelves too.
 
 The names of the shelves say how ratings are dealt, so old and new rows always
 agree on their place.  Movies keep their place as they grow.  A table that is fed
-without end is laid out anew whenever a shelf has become too large
+without end is laid out anew before a shelf becomes too large
 (:func:`merge_into_growing_table`).
 """
 
@@ -101,19 +101,25 @@ def merge_into_rating_table(spark: SparkSession, path: str, ratings: DataFrame)
 def merge_into_growing_table(spark: SparkSession, root: str, ratings: DataFrame, shelf_rows: int = SHELF_ROWS) -> DataFrame:
     """Merge new ratings into the table under ``root``, starting it if need be; return all current ratings.
 
-    When a shelf holds four times the rows it should, the ratings move to a new
-    table beside the old one, with as many shelves as they need by then.  A
-    table counts once it is complete, so a run that was cut off does no harm.
+    One task sorts and writes a shelf.  When the new ratings could fill a shelf with
+    more than twice the rows it should hold, all ratings move to a new table beside
+    the old one instead, with as many shelves as they need by then.  A table counts
+    once it is complete, so a run that was cut off does no harm.
     """
     tables = sorted(_folders(spark, root, "_SUCCESS"))
     new_table = f"{root}/{len(tables) + 1:06d}-{uuid.uuid4().hex}"
+    arrived = stored(ratings.select(*RATING_COLUMNS), "growing-ratings")
     if not tables:
-        create_rating_table(stored(ratings.select(*RATING_COLUMNS), "first-ratings"), new_table, shelf_rows)
+        create_rating_table(arrived, new_table, shelf_rows)
         return read_rating_table(spark, new_table)
     table = f"{root}/{tables[-1]}"
-    merge_into_rating_table(spark, table, ratings)
-    fullest = spark.read.schema(MOVIE_RATINGS).parquet(table).groupBy(SHELF).count().agg(F.max("count")).first()[0] if _folders(spark, table) else 0
-    if fullest > 4 * shelf_rows:
-        create_rating_table(read_rating_table(spark, table), new_table, shelf_rows)
-        table = new_table
+    counts = _stored_layout(spark, table).place(arrived).groupBy(SHELF).count()
+    if _folders(spark, table):
+        held = spark.read.schema(f"user_id long, {SHELF} string").parquet(table)
+        counts = counts.unionByName(held.groupBy(SHELF).count())
+    fullest = counts.groupBy(SHELF).agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0] or 0
+    if fullest > 2 * shelf_rows:
+        create_rating_table(read_rating_table(spark, table).unionByName(arrived), new_table, shelf_rows)
+        return read_rating_table(spark, new_table)
+    merge_into_rating_table(spark, table, arrived)
     return read_rating_table(spark, table)

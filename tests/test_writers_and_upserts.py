@@ -112,6 +112,19 @@ def test_growing_table_is_laid_out_anew(spark, scratch):
     assert rating_table.merge_into_growing_table(spark, os.path.join(scratch, "none"), batches[0].limit(0)).count() == 0
 
 
+def test_large_batch_never_fills_one_shelf(spark, scratch):
+    """A first small batch leaves one shelf; a later one of many movies must not be written to it whole."""
+    row = lambda u, m: (u, m, u % 5 + 1, dt.date(2005, 1, 1), dt.datetime(2005, 2, 1))
+    first = spark.createDataFrame([row(u, 1) for u in range(10)], schemas.MOVIE_RATINGS)
+    later = spark.createDataFrame([row(u, m) for u in range(10) for m in range(1, 61)], schemas.MOVIE_RATINGS)
+    root = os.path.join(scratch, "growing")
+    rating_table.merge_into_growing_table(spark, root, first, shelf_rows=100)
+    current = rating_table.merge_into_growing_table(spark, root, later, shelf_rows=100)
+    assert sorted(current.collect()) == sorted(later.collect())
+    sizes = [n for (n,) in spark.read.parquet(max(glob.glob(os.path.join(root, "*")))).groupBy(F.input_file_name()).count().select("count").collect()]
+    assert len(sizes) > 3 and max(sizes) <= 200
+
+
 def test_upsert_refuses_another_bucket_count(spark, scratch):
     path = os.path.join(scratch, "titles")
     write_bucketed(spark.createDataFrame([(i, 2000, "x") for i in range(40)], schemas.MOVIE_TITLES), path, ["movie_id"], 4)
