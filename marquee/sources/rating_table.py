@@ -24,8 +24,8 @@ from marquee.operators.current import RATING_COLUMNS, current_ratings
 from marquee.schemas import MOVIE_RATINGS
 from marquee.session import run_folder, stored
 
-# Ratings that a shelf is meant to hold: some 100 MB.
-SHELF_ROWS = 10_000_000
+# Ratings that a shelf is meant to hold: some 50 MB, and 400 MB while a task sorts them.
+SHELF_ROWS = 5_000_000
 SHELF = "shelf"
 
 
