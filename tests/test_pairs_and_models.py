@@ -84,6 +84,21 @@ def test_pairs_of_many_entities_match_matrix_products(spark):
         assert (found[name].to_numpy() == want[a, b]).all()
 
 
+def test_neighbours_among_many_users_are_the_best_of_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    values = np.where(rng.random((pairs.TILE + 150, 30)) < 0.3, rng.integers(1, 6, (pairs.TILE + 150, 30)), 0).astype(float)
+    at = np.nonzero(values)
+    df = spark.createDataFrame(pd.DataFrame({"entity": at[0], "feature": at[1], "value": values[at]}))
+    found = pairs.top_neighbours(df, 1, 3, 5).toPandas().sort_values(["a", "rank_no"])
+    has = (values > 0).astype(float)
+    n, dot, sum_a2, sum_b2 = has @ has.T, values @ values.T, values**2 @ has.T, has @ (values**2).T
+    np.fill_diagonal(n, 0)
+    a, b = np.nonzero(n >= 5)
+    every = pd.DataFrame({"a": a, "b": b, "n": n[a, b], "strength": dot[a, b]**2 / (sum_a2 * sum_b2)[a, b]})
+    best = every.sort_values(["a", "strength", "n", "b"], ascending=[True, False, False, True]).groupby("a").head(3)
+    assert found[["a", "b"]].to_numpy().tolist() == best[["a", "b"]].to_numpy().tolist()
+
+
 def test_ratings_are_copied_few_times_and_packed():
     """A hundred times the ratings must not mean thousands of copies of each."""
     rng = np.random.default_rng(3)
@@ -96,6 +111,15 @@ def test_ratings_are_copied_few_times_and_packed():
     assert [pairs.blocks_for(n) for n in (0, 50_000, 4_000_000, 70_000_000)] == [1, 1, 24, 24]
 
 
+def test_similar_movies_compute_the_pairs_once(spark):
+    triples = [(u, m, 1 + (u * m) % 5) for u in range(60) for m in range(4)]
+    current = spark.createDataFrame(triples, "user_id long, movie_id int, rating int")
+    similar = similarity.similar_movies(similarity.movie_pairs(current))
+    plan = similar._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert similar.count() == 12
+
+
 def test_blocked_scores_match_brute_force(spark):
     rng = np.random.default_rng(5)
     users = [(int(u), [float(x) for x in rng.normal(size=3)], float(rng.normal())) for u in range(1, 12)]
@@ -119,6 +143,23 @@ def test_blocked_scores_match_brute_force(spark):
     assert got == want
 
 
+def test_scoring_leaves_out_movies_that_cannot_be_suggested(monkeypatch):
+    """Long lists of movies whose biases differ more than vectors can make up for."""
+    rng, n_users, n_movies = np.random.default_rng(11), 50, 20 * models.SCORE_TILE
+    u_vec, m_vec = rng.normal(size=(n_users, 3)) * 0.1, rng.normal(size=(n_movies, 3)) * 0.1
+    bias = rng.normal(size=n_movies)
+    frame = lambda kind, key, ids, vec, bias: pd.DataFrame({"kind": kind, key: ids, "vec": list(vec), "bias": bias})
+    rated = pd.DataFrame({"kind": "r", "user_id": np.repeat(np.arange(n_users), 3), "movie_id": np.tile(np.argsort(-bias)[:3], n_users)})
+    pool = pd.concat([frame("u", "user_id", np.arange(n_users), u_vec, 0.0), frame("m", "movie_id", np.arange(n_movies), m_vec, bias), rated])
+    offered, offer = [], models.Best.offer
+    monkeypatch.setattr(models.Best, "offer", lambda self, *columns: (offered.append(len(columns[0])), offer(self, *columns)))
+    found = pd.concat(models._score_block(4)(iter([pool]))).sort_values(["user_id", "score"], ascending=[True, False])
+    scores = u_vec @ m_vec.T + bias
+    scores[:, np.argsort(-bias)[:3]] = -np.inf
+    assert found["movie_id"].to_numpy().reshape(n_users, 4).tolist() == np.argsort(-scores, axis=1)[:, :4].tolist()
+    assert len(offered) < 5
+
+
 def test_factor_model_beats_movie_means(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     current = jobs._current(spark, data_dir)
