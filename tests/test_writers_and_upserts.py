@@ -203,3 +203,27 @@ def test_latin1_catalogue_file(spark, scratch):
     assert got == [(1, 2003, "Café Lumière"), (2, None, "Señor, the Sequel")]
     lines = raw_files.read_rating_file_dir(spark, scratch, "movie_titles.txt", "ISO-8859-1")
     assert [r.line_no for r in lines.collect()] == [1, 2]
+
+
+def test_many_rating_files_take_one_driver_step_each(spark, scratch, monkeypatch):
+    """Only the renaming is left for each file; everything else is done once or by the tasks."""
+    calls = []
+    real = writers._hadoop_fs
+
+    class Counted:
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(self.fs, name)
+
+    monkeypatch.setattr(writers, "_hadoop_fs", lambda *args: (Counted(real(*args)[0]), *real(*args)[1:]))
+    names = [f"part {i % 2}=%/mv_{i}.txt" for i in range(30)]
+    rows = [(name, no, f"{name} {no}") for name in names for no in (2, 1)]
+    out = os.path.join(scratch, "files")
+    assert writers.write_rating_files(spark.createDataFrame(rows, "file_name string, line_no int, line string"), out) == 30
+    assert calls.count("rename") == 30 and len(calls) < 40
+    for name in names:
+        assert open(os.path.join(out, name)).read() == f"{name} 1\n{name} 2\n"
+    assert not [name for name in os.listdir(out) if name.startswith("stage")]
