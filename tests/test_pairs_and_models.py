@@ -111,6 +111,11 @@ def test_ratings_are_copied_few_times_and_packed():
     assert [pairs.blocks_for(n) for n in (0, 50_000, 4_000_000, 70_000_000)] == [1, 1, 24, 24]
 
 
+def test_a_search_for_neighbours_returns_few_candidates():
+    """Each user has up to k candidates for every block, so their number must not grow with the blocks of small tables."""
+    assert [pairs.blocks_for(n, pairs.SEARCH_BLOCKS) for n in (0, 50_000, 7_000_000, 70_000_000, 420_000_000)] == [1, 1, 8, 8, 27]
+
+
 def test_similar_movies_compute_the_pairs_once(spark):
     triples = [(u, m, 1 + (u * m) % 5) for u in range(60) for m in range(4)]
     current = spark.createDataFrame(triples, "user_id long, movie_id int, rating int")
