@@ -3,15 +3,17 @@
 The factors and ratings below are random and made up for the tests.
 """
 
+import datetime as dt
 import os
 import random
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from marquee import jobs
+from marquee import jobs, session
 from marquee.operators import pairs
 from marquee.plans import models, similarity
 from tests.conftest import data_root
@@ -165,6 +167,21 @@ def test_scoring_leaves_out_movies_that_cannot_be_suggested(monkeypatch):
     assert len(offered) < 5
 
 
+def test_ratings_stay_in_place_when_movie_biases_join(spark, scratch):
+    """However low Spark's own limit for broadcasting is, ratings are not shuffled by movie."""
+    rows = [(u, m, 1 + (u + m) % 5, dt.date(2004, 1, 1)) for u in range(20) for m in range(6)]
+    train = session.stored(spark.createDataFrame(rows, "user_id long, movie_id int, rating int, rating_date date"), "test-ratings")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mu, movie_bias, user_bias = models.fit_biases(train)
+        plan = models._baseline(train, mu, movie_bias, user_bias)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [movie_id" in plan and "hashpartitioning(movie_id" not in plan
+    assert mu == pytest.approx(sum(r[2] for r in rows) / len(rows))
+
+
 def test_factor_model_beats_movie_means(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     current = jobs._current(spark, data_dir)
