@@ -167,6 +167,20 @@ def test_scoring_leaves_out_movies_that_cannot_be_suggested(monkeypatch):
     assert len(offered) < 5
 
 
+def test_users_with_similar_vectors_share_one_order_of_movies(monkeypatch):
+    rng, n_users, n_movies = np.random.default_rng(3), 160, 503
+    monkeypatch.setattr(models, "SCORE_TILE", 16)
+    u_vec, m_vec, bias = rng.normal(size=(n_users, 3)), rng.normal(size=(n_movies, 3)), rng.normal(size=n_movies)
+    u_vec *= rng.uniform(1, 1.04, (n_users, 1)) / np.linalg.norm(u_vec, axis=1, keepdims=True)
+    frame = lambda kind, key, ids, vec, bias: pd.DataFrame({"kind": kind, key: ids, "vec": list(vec), "bias": bias})
+    pool = pd.concat([frame("u", "user_id", np.arange(n_users), u_vec, 0.0), frame("m", "movie_id", np.arange(n_movies), m_vec, bias)])
+    sorted_lengths, argsort = [], np.argsort
+    monkeypatch.setattr(models.np, "argsort", lambda a, *args, **kw: (sorted_lengths.append(np.shape(a)), argsort(a, *args, **kw))[1])
+    found = pd.concat(models._score_block(4)(iter([pool]))).sort_values(["user_id", "score"], ascending=[True, False])
+    assert sorted_lengths.count((n_movies,)) == 1
+    assert found["movie_id"].to_numpy().reshape(n_users, 4).tolist() == argsort(-(u_vec @ m_vec.T + bias), axis=1)[:, :4].tolist()
+
+
 def test_ratings_stay_in_place_when_movie_biases_join(spark, scratch):
     """However low Spark's own limit for broadcasting is, ratings are not shuffled by movie."""
     rows = [(u, m, 1 + (u + m) % 5, dt.date(2004, 1, 1)) for u in range(20) for m in range(6)]
