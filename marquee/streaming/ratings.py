@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,17 +52,36 @@ def read_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def _not_yet_stored(batch: DataFrame, out_dir: str) -> DataFrame:
+    """The distinct rows of a batch that ``out_dir`` does not hold yet, nulls equal to nulls."""
+    spark = batch.sparkSession
+    fresh = batch.withColumn("stored", F.lit(False))
+    try:
+        stored = spark.read.schema(batch.schema).parquet(out_dir)
+    except AnalysisException:
+        stored = None  # No batch has written yet.
+    if stored is not None:
+        # Equal rows have equal load times, so files of other times need no reading.
+        begin, end = batch.agg(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at"))).first()
+        same_time = F.col("loaded_at").between(F.timestamp_micros(F.lit(begin).cast("long")), F.timestamp_micros(F.lit(end).cast("long")))
+        fresh = fresh.union(stored.where(F.col("loaded_at").isNull() | same_time).withColumn("stored", F.lit(True)))
+    return fresh.groupBy(*batch.columns).agg(F.max("stored").alias("stored")).where("NOT stored").drop("stored")
+
+
 def start_dedupe(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Append each distinct row once; the state store remembers rows already passed.
+    """Append each distinct row once; the output itself tells which rows have already passed.
 
-    The file sink's own log makes the append exactly-once across restarts.
+    Each batch is compared with the stored rows of its own load times, so
+    nothing is held in memory between batches.  A batch replayed after a stop
+    finds the rows it had stored and appends only the missing ones.
     """
-    distinct = stream.select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
-    return start(
-        distinct.writeStream.outputMode("append").format("parquet").option("path", out_dir),
-        checkpoint,
-        once,
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Parquet keeps bounds of timestamps, by which files are skipped, in this form only.
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        _not_yet_stored(batch, out_dir).write.mode("append").parquet(out_dir)
+
+    return start(stream.select(*RATING_COLUMNS).writeStream.foreachBatch(append), checkpoint, once)
 
 
 def start_daily_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = False) -> StreamingQuery:

@@ -88,3 +88,19 @@ def test_top_movies_follow_current_ratings_in_any_arrival_order(spark, scratch):
     got = [(r.rank_no, r.movie_id, r.n_ratings, r.avg_rating) for r in
            spark.read.parquet(os.path.join(out, "top_movies")).orderBy("rank_no").collect()]
     assert got == [(1, 3, 3, 4.0), (2, 2, 2, 3.0)]
+
+
+def test_repeats_are_found_in_the_output_itself(spark, scratch):
+    day, stored_at = dt.date(2005, 4, 1), dt.datetime(2004, 2, 3)
+    old, undated, new, newest = _row(1, 1, 2, day), (2, 1, 3, None, stored_at), _row(1, 1, 3, day), _row(4, 1, 3, dt.date(2006, 1, 1))
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "distinct")
+    _land(spark, landing, [[old, old, undated], [new, old], [newest], [undated, new, newest]])
+    first = srat.start_dedupe(rating_stream(spark, landing, 1), out, os.path.join(scratch, "ck"), once=True)
+    finish(first)
+    rest = srat.start_dedupe(rating_stream(spark, landing, 1), out, os.path.join(scratch, "ck"))
+    finish(rest)
+    assert not any(p["stateOperators"] for q in (first, rest) for p in q.recentProgress)
+    # A lost checkpoint replays every batch; all rows are there already.
+    finish(srat.start_dedupe(rating_stream(spark, landing, 2), out, os.path.join(scratch, "new-ck")))
+    assert sorted(map(str, spark.read.parquet(out).collect())) == sorted(
+        map(str, spark.createDataFrame([old, undated, new, newest], schemas.MOVIE_RATINGS).collect()))
