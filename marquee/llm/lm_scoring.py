@@ -17,6 +17,7 @@ when the totals of a fragment of all words are summed in one task.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -42,6 +43,8 @@ STEPS, BATCH, RATE = 2000, 96, 0.02
 PASS_RATE, PASS_BATCH, MODELS_AT_ONCE = 0.002, 384, 64
 UNSEEN = 0.1
 WINDOWS_AT_ONCE, CHUNKS_AT_ONCE = 128, 32
+# Rows whose choices fit in a core's cache, and words counted together before they are stored.
+ROWS_AT_ONCE, BLOCK_WORDS = 2048, 500_000
 END = 50256
 FRAGMENT_BYTES = 32 << 20
 # How the vocabulary's byte pairs split a text.
@@ -55,19 +58,17 @@ def subwords(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
-    x = np.exp(x - x.max(axis=axis, keepdims=True))
-    x /= x.sum(axis=axis, keepdims=True)
-    return x
-
-
 def _log_chance(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Log probability of each row's target; choices run down the columns, where numpy sums fastest."""
-    logits = weights.T @ rows.T
-    logits += bias[:, None]
-    logits -= logits.max(axis=0)
-    chosen = logits[target, np.arange(len(target))]
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+    found = []
+    for a in range(0, len(target), ROWS_AT_ONCE):
+        part = target[a:a + ROWS_AT_ONCE]
+        logits = weights.T @ rows[a:a + ROWS_AT_ONCE].T
+        logits += bias[:, None]
+        logits -= logits.max(axis=0)
+        chosen = logits[part, np.arange(len(part))]
+        found.append(chosen - np.log(np.exp(logits, out=logits).sum(axis=0)))
+    return np.concatenate(found)
 
 
 def _errors(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -81,19 +82,24 @@ def _errors(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.
     return p
 
 
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """Stable order of numbers below 65,536, which numpy sorts fastest as 16 bits."""
+    return np.argsort(numbers.astype(np.uint16), kind="stable")
+
+
 def _sums_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sum of the rows of each class."""
-    order = np.argsort(classes, kind="stable")
+    order = _order(classes)
     found, begin = np.unique(classes[order], return_index=True)
     sums = np.zeros((CLASSES, rows.shape[1]), rows.dtype)
-    sums[found] = np.add.reduceat(rows[order], begin, axis=0)
+    sums[found] = np.add.reduceat(rows.take(order, axis=0), begin, axis=0)
     return sums
 
 
 def _by_group(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each group that occurs among the classes, with their positions."""
     group = classes // MEMBERS
-    order = np.argsort(group, kind="stable")
+    order = _order(group)
     bounds = np.searchsorted(group[order], np.arange(GROUPS + 1))
     for g in np.flatnonzero(np.diff(bounds)):
         yield g, order[bounds[g]:bounds[g + 1]]
@@ -109,12 +115,16 @@ class AttentionModel:
 
     def forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
-        h = w["embed"][x] + w["place"][: x.shape[1]]
-        q, k, v = h @ w["q"], h @ w["k"], h @ w["v"]
-        scores = k @ (q / np.float32(np.sqrt(WIDTH))).transpose(0, 2, 1)
-        scores += np.float32(-1e9) * np.tri(x.shape[1], k=-1, dtype=np.float32)
-        attention = _softmax(scores, axis=1).transpose(0, 2, 1)
-        mixed = h + attention @ v
+        h = w["embed"].take(x, axis=0)
+        h += w["place"][: x.shape[1]]
+        q, k, v = h @ (w["q"] / np.float32(np.sqrt(WIDTH))), h @ w["k"], h @ w["v"]
+        attention = q @ k.transpose(0, 2, 1)
+        # Bounded scores need no shift by their maximum before the exponential.
+        np.exp(np.clip(attention, -80, 80, out=attention), out=attention)
+        attention *= np.tri(x.shape[1], dtype=attention.dtype)
+        attention /= attention.sum(axis=-1, keepdims=True)
+        mixed = attention @ v
+        mixed += h
         return h, q, k, v, attention, mixed
 
     def log_chance(self, mixed: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -122,7 +132,7 @@ class AttentionModel:
         w = self.weights
         found = _log_chance(mixed, w["groups"], w["group_bias"], target // MEMBERS)
         for g, rows in _by_group(target):
-            found[rows] += _log_chance(mixed[rows], w["members"][g], w["member_bias"][g], target[rows] % MEMBERS)
+            found[rows] += _log_chance(mixed.take(rows, axis=0), w["members"][g], w["member_bias"][g], target[rows] % MEMBERS)
         return found
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
@@ -131,11 +141,16 @@ class AttentionModel:
         h, q, k, v, attention, mixed = self.forward(x)
         flat = lambda a: a.reshape(-1, a.shape[-1])
         # Rows in order of their target's group, so that each group is one slice.
-        order = np.argsort(y.ravel() // MEMBERS, kind="stable")
-        rows, target = flat(mixed)[order], y.ravel()[order]
+        order = _order(y.ravel() // MEMBERS)
+        rows, target = flat(mixed).take(order, axis=0), y.ravel()[order]
         group, member = np.divmod(target, MEMBERS)
-        error = _errors(rows, w["groups"], w["group_bias"], group)
-        d_rows = error.T @ w["groups"].T
+        d_rows, d_groups, d_group_bias = np.empty_like(rows), np.zeros_like(w["groups"]), np.zeros_like(w["group_bias"])
+        for a in range(0, len(rows), ROWS_AT_ONCE):
+            part = slice(a, a + ROWS_AT_ONCE)
+            error = _errors(rows[part], w["groups"], w["group_bias"], group[part])
+            d_rows[part] = error.T @ w["groups"].T
+            d_groups += (error @ rows[part]).T
+            d_group_bias += error.sum(axis=1)
         d_members, d_member_bias = np.zeros_like(w["members"]), np.zeros_like(w["member_bias"])
         bounds = np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
         for g, (a, b) in enumerate(zip(bounds, bounds[1:])):
@@ -147,11 +162,15 @@ class AttentionModel:
         d_mixed[order] = d_rows
         d_mixed = d_mixed.reshape(mixed.shape)
         d_attention = d_mixed @ v.transpose(0, 2, 1)
-        d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-        d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mixed
-        d_h = d_mixed + d_q @ w["q"].T + d_k @ w["k"].T + d_v @ w["v"].T
-        found = {"embed": _sums_by_class(x.ravel(), flat(d_h)), "place": d_h.sum(0), "q": flat(h).T @ flat(d_q), "k": flat(h).T @ flat(d_k),
-                 "v": flat(h).T @ flat(d_v), "groups": (error @ rows).T, "group_bias": error.sum(axis=1),
+        d_attention -= np.einsum("ijk,ijk->ij", d_attention, attention)[:, :, None]
+        d_scores = np.multiply(d_attention, attention, out=d_attention)
+        # The three projections side by side, so that each product runs once.
+        d_all = np.concatenate([d_scores @ (k / np.float32(np.sqrt(WIDTH))), d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mixed], axis=-1)
+        d_h = d_all @ np.concatenate([w["q"], w["k"], w["v"]], axis=1).T
+        d_h += d_mixed
+        d_q, d_k, d_v = np.split(flat(h).T @ flat(d_all), 3, axis=1)
+        found = {"embed": _sums_by_class(x.ravel(), flat(d_h)), "place": d_h.sum(0), "q": d_q, "k": d_k, "v": d_v,
+                 "groups": d_groups, "group_bias": d_group_bias,
                  "members": d_members, "member_bias": d_member_bias}
         return {n: g / np.float32(y.size) for n, g in found.items()}
 
@@ -271,9 +290,34 @@ def train_model(ids: list[list[int]], steps: int = STEPS) -> AttentionModel:
 _BLOCKS = "block long, fragment int, doc_ids array<string>, held array<boolean>, n_words array<long>, places binary"
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """Numbers of all binary values of a column, one after another."""
-    return np.concatenate([np.frombuffer(v, kind) for v in column.to_pylist()] or [np.zeros(0, kind)])
+def _by_byte(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones, and so on, which compresses best."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_bytes(stored: bytes, kind: type) -> np.ndarray:
+    """The numbers that :func:`_by_byte` stored."""
+    return np.ascontiguousarray(np.frombuffer(stored, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _joined(parts: Iterable[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([*parts, np.zeros(0, kind)])
+
+
+def _blocks(runs: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[int]]]:
+    """Consecutive runs of hashed texts joined to at least ``BLOCK_WORDS`` words, but for the last, with each run's number of texts.
+
+    Most distinct words of a short run return in the next, so long blocks store far fewer.
+    """
+    held, size = [], 0
+    for run in itertools.chain(runs, [None]):
+        if held and (run is None or size >= BLOCK_WORDS):
+            ends = np.cumsum([0] + [len(h) for _, h, _ in held])
+            yield held[0][0], np.concatenate([h for _, h, _ in held]), np.concatenate([[0]] + [b[1:] + e for (_, _, b), e in zip(held, ends)]), [len(b) - 1 for _, _, b in held]
+            held, size = [], 0
+        if run is not None:
+            held.append(run)
+            size += len(run[1])
 
 
 def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -289,33 +333,36 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, number = subwords(vocabulary).encode_ordinary, TaskContext.get().partitionId() << 24
         for batch in batches:
-            for first, hashes, bounds in hashed_words(batch.column("text")):
+            for first, hashes, bounds, runs in _blocks(hashed_words(batch.column("text"))):
                 part = batch.slice(first, len(bounds) - 1)
                 held, n_words = part.column("held_out").to_pylist(), np.diff(bounds)
                 known, places = np.unique(hashes, return_inverse=True)
                 counts = np.bincount(places[np.repeat(~np.array(held, dtype=bool), n_words)], minlength=len(known))
-                rows = [{"block": number, "doc_ids": part.column("doc_id").to_pylist(), "held": held, "n_words": n_words.tolist(),
-                         "places": places.astype(np.uint32).tobytes(),
+                rows = [{"block": number, "doc_ids": part.column("doc_id").to_pylist(), "held": held, "n_words": n_words.tolist(), "runs": runs,
+                         "places": _by_byte(places.astype(np.uint32)),
                          "ids": [np.array(encode(t), dtype=np.uint16).tobytes() for t in part.column("text").to_pylist()]}]
                 fragment = ((known >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
                 cuts = np.searchsorted(fragment, np.arange(fragments + 1))
-                rows += [{"block": number, "fragment": f, "words": known[cuts[f]:cuts[f + 1]].tobytes(), "counts": counts[cuts[f]:cuts[f + 1]].tobytes()}
+                rows += [{"block": number, "fragment": f, "words": _by_byte(known[cuts[f]:cuts[f + 1]]), "counts": counts[cuts[f]:cuts[f + 1]].tobytes()}
                          for f in np.flatnonzero(np.diff(cuts)).tolist()]
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 number += 1
 
     schema = pa.schema([("block", pa.int64()), ("fragment", pa.int32()), ("doc_ids", pa.list_(pa.string())), ("held", pa.list_(pa.bool_())),
-                        ("n_words", pa.list_(pa.int64())), ("places", pa.binary()), ("ids", pa.list_(pa.binary())), ("words", pa.binary()), ("counts", pa.binary())])
+                        ("n_words", pa.list_(pa.int64())), ("places", pa.binary()), ("ids", pa.list_(pa.binary())), ("runs", pa.list_(pa.int32())), ("words", pa.binary()), ("counts", pa.binary())])
     rows = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"), "held_out")
-    return staged(rows.mapInArrow(pack, f"{_BLOCKS}, ids array<binary>, words binary, counts binary"), "packed-documents")
+    return staged(rows.mapInArrow(pack, f"{_BLOCKS}, ids array<binary>, runs array<int>, words binary, counts binary"), "packed-documents", compression="zstd")
 
 
 def _training_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The documents of each block that are not held out, as one stream of subwords."""
+    """The documents of each run that are not held out, as one stream of subwords."""
     for batch in batches:
-        for ids, held in zip(batch.column("ids"), batch.column("held").to_pylist()):
-            if not all(held):
-                yield _stream(np.frombuffer(i, np.uint16) for i, h in zip(ids.as_py(), held) if not h)
+        for ids, held, runs in zip(batch.column("ids"), batch.column("held").to_pylist(), batch.column("runs").to_pylist()):
+            texts = zip(ids.as_py(), held)
+            for n in runs:
+                learned = [i for i, h in itertools.islice(texts, n) if not h]
+                if learned:
+                    yield _stream(np.frombuffer(i, np.uint16) for i in learned)
 
 
 def _totals(texts: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
@@ -385,7 +432,7 @@ def pass_over_corpus(texts: DataFrame, model: AttentionModel) -> AttentionModel:
 
 def corpus_model(packed: DataFrame, start: list[list[int]], steps: int = STEPS) -> AttentionModel:
     """A model of all packed documents that are not held out; ``start`` holds some of them for the starting weights."""
-    texts = packed.where("ids IS NOT NULL").select("held", "ids")
+    texts = packed.where("ids IS NOT NULL").select("held", "ids", "runs")
     seen = _totals(texts, lambda stream: np.bincount(stream, minlength=END + 1), END + 1) + UNSEEN
     class_of = _classes_by_frequency(seen)
     pairs = _totals(texts, lambda stream: _class_pairs(class_of[stream]), CLASSES * PREDECESSORS)
@@ -403,18 +450,19 @@ def score_documents(packed: DataFrame, model: AttentionModel) -> DataFrame:
             yield kept.append_column("scores", pa.array(scores, pa.list_(pa.float64())))
 
     def count(table: pa.Table) -> pa.Table:
-        words, counts = _joined(table["words"], np.uint64), _joined(table["counts"], np.int64)
+        words = _joined((_from_bytes(w, np.uint64) for w in table["words"].to_pylist()), np.uint64)
+        counts = _joined((np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()), np.int64)
         known, place = np.unique(words, return_inverse=True)
         totals = np.bincount(place, counts, len(known)).astype(np.int64)
         ends = np.cumsum([len(w) // 8 for w in table["words"].to_pylist()])
         distinct = [np.count_nonzero(totals)] + [0] * (len(table) - 1)
         return pa.table({"block": table["block"], "fragment": table["fragment"], "distinct": distinct,
-                         "totals": [t.tobytes() for t in np.split(totals[place], ends[:-1])]})
+                         "totals": [_by_byte(t) for t in np.split(totals[place], ends[:-1])]})
 
     def regroup(table: pa.Table) -> pa.Table:
         own = next(row for row in table.select(["doc_ids", "held", "n_words", "places", "scores"]).to_pylist() if row["doc_ids"] is not None)
-        totals = _joined(table.filter(table["totals"].is_valid()).sort_by("fragment")["totals"], np.int64)
-        found, n = totals[np.frombuffer(own["places"], np.uint32)], len(own["doc_ids"])
+        totals = _joined((_from_bytes(t, np.int64) for t in table.filter(table["totals"].is_valid()).sort_by("fragment")["totals"].to_pylist()), np.int64)
+        found, n = totals[_from_bytes(own["places"], np.uint32)], len(own["doc_ids"])
         owners = np.repeat(np.arange(n), own["n_words"])
         return pa.table({"doc_id": own["doc_ids"], "held_out": own["held"], "n_words": own["n_words"],
                          "hits": np.bincount(owners, found > 0, n).astype(np.int64), "logs": np.bincount(owners, np.log10(found + 0.5), n), "score": own["scores"]},

@@ -18,14 +18,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write a frame once to the shared folder and read it back.
 
     Later steps read the stored rows instead of computing them again, and lost
     executors cost no more than their own tasks.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

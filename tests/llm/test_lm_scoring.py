@@ -78,3 +78,13 @@ def test_the_pass_learns_from_documents_outside_the_start(spark, monkeypatch):
     ids = [lm.subwords(vocabulary).encode_ordinary(text[:880])]
     flat = lm.corpus_model(packed.where("false"), [], steps=0).score(ids)[0]
     assert lm.corpus_model(packed, [], steps=0).score(ids)[0] > 0.5 * flat
+
+
+def test_texts_share_a_block_and_store_its_words_once(spark):
+    docs = spark.createDataFrame([(i, "red green blue " * 20_000 + f"end{i}", i == 0) for i in range(6)],
+                                 "doc_id long, text string, held_out boolean").coalesce(1)
+    packed = lm.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    counts = [np.frombuffer(r.counts, np.int64).tolist() for r in packed.where("words IS NOT NULL").collect()]
+    assert sorted(sum(counts, [])) == [0, 1, 1, 1, 1, 1, 100_000, 100_000, 100_000]
+    got = {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens) for r in lm.score_documents(packed, lm.train_model([], steps=0)).collect()}
+    assert got == {str(i): (60_002, 60_002 - (i == 0), 300_010) for i in range(6)}
